@@ -1,73 +1,89 @@
-"""Per-key running positions and totals in arrival order, split for skew.
+"""Per-key scans in a fixed order (running counts, sums, maxima), split for skew.
 
-A plain ``row_number().over(partitionBy(key).orderBy(seq))`` sends every row
-of a key to one task; when one device or word holds a large share of the
-rows, that task holds it all.  :func:`running_totals` instead cuts each key's
-rows into blocks of the ordering column (``seq div width``):
+A plain ``sum(...).over(partitionBy(key).orderBy(seq))`` sends every row of
+a key to one task; when one device or word holds a large share of the rows,
+that task holds it all.  :func:`scan` instead cuts each key's rows into
+blocks of the ordering column (``order div width``):
 
-1. a window per ``(key, block)`` gives the position and totals inside the
-   block;
-2. an aggregate per ``(key, block)`` gives block sizes and sums (partial
+1. a window per ``(key, block)`` gives the running value inside the block;
+2. an aggregate per ``(key, block)`` gives each block's total (partial
    aggregation before the shuffle, one row per block after it);
-3. a window over those block rows per key gives each block's offset;
-4. an equi-join on ``(key, block)`` adds the offset to every row.
+3. a window over those block rows per key gives the total of all earlier
+   blocks;
+4. an equi-join on ``(key, block)`` combines the two.
 
 Every step is bounded by the block width, not by the size of a key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 DEFAULT_BLOCK_WIDTH = 1 << 16
 
+_FUNCS = {"sum": F.sum, "count": F.count, "max": F.max}
 
-def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                   sums: Sequence[str] = (), block_width: int = DEFAULT_BLOCK_WIDTH,
-                   rn: str = "rn") -> DataFrame:
-    """Add ``rn`` (1-based position in the key, in ``order``) and, for each
-    column ``c`` of ``sums``, ``c_total`` (running sum of non-null values,
-    0 when none) and ``c_count`` (running count of non-null values).
 
-    The first column of ``order`` must be integral; it defines the blocks.
-    Ties on the full ``order`` are broken arbitrarily, so ``order`` should be
-    unique within a key.
+def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+         aggs: Mapping[str, tuple[str, Column]], block_width: int = DEFAULT_BLOCK_WIDTH,
+         inclusive: bool = True) -> DataFrame:
+    """Add one column per entry of ``aggs`` (``name -> (kind, expr)``, kind
+    ``sum``, ``count`` or ``max``): the aggregate of ``expr`` over the rows
+    of the same key that come before the row in ``order`` -- the row itself
+    included when ``inclusive``.  Sums and counts of no rows are 0; a max of
+    no rows is null.
+
+    The first ``order`` column must be integral; it defines the blocks.  Ties
+    on the full ``order`` are broken arbitrarily.
     """
     keys, order = list(keys), list(order)
     blk = "_blk"
     base = df.withColumn(blk, F.floor(F.col(order[0]) / F.lit(block_width)).cast("long"))
+    for name, (_, expr) in aggs.items():
+        base = base.withColumn(f"_x_{name}", expr)
 
+    upper = Window.currentRow if inclusive else -1
     w_local = (Window.partitionBy(*keys, blk).orderBy(*order)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = base.withColumn("_lrn", F.count(F.lit(1)).over(w_local))
-    for c in sums:
-        local = (local
-                 .withColumn(f"_l_{c}_total", F.sum(F.coalesce(F.col(c), F.lit(0))).over(w_local))
-                 .withColumn(f"_l_{c}_count", F.count(F.col(c)).over(w_local)))
+               .rowsBetween(Window.unboundedPreceding, upper))
+    local = base
+    for name, (kind, _) in aggs.items():
+        local = local.withColumn(f"_l_{name}", _FUNCS[kind](f"_x_{name}").over(w_local))
 
-    block_aggs = [F.count(F.lit(1)).alias("_bn")]
-    for c in sums:
-        block_aggs += [F.sum(F.coalesce(F.col(c), F.lit(0))).alias(f"_b_{c}_total"),
-                       F.count(F.col(c)).alias(f"_b_{c}_count")]
-    blocks = base.groupBy(*keys, blk).agg(*block_aggs)
+    blocks = base.groupBy(*keys, blk).agg(
+        *[_FUNCS[kind](f"_x_{name}").alias(f"_b_{name}") for name, (kind, _) in aggs.items()])
     w_prev = (Window.partitionBy(*keys).orderBy(blk)
               .rowsBetween(Window.unboundedPreceding, -1))
-    offs = [F.coalesce(F.sum("_bn").over(w_prev), F.lit(0)).alias("_o_n")]
-    for c in sums:
-        offs += [F.coalesce(F.sum(f"_b_{c}_total").over(w_prev), F.lit(0)).alias(f"_o_{c}_total"),
-                 F.coalesce(F.sum(f"_b_{c}_count").over(w_prev), F.lit(0)).alias(f"_o_{c}_count")]
-    offsets = blocks.select(*keys, blk, *offs)
+    prev = []
+    for name, (kind, _) in aggs.items():
+        f = F.max if kind == "max" else F.sum
+        prev.append(f(f"_b_{name}").over(w_prev).alias(f"_o_{name}"))
+    offsets = blocks.select(*keys, blk, *prev)
 
     out = local.join(offsets, [*keys, blk])
-    out = out.withColumn(rn, (F.col("_o_n") + F.col("_lrn")).cast("long"))
-    for c in sums:
-        out = (out
-               .withColumn(f"{c}_total", F.col(f"_o_{c}_total") + F.col(f"_l_{c}_total"))
-               .withColumn(f"{c}_count", F.col(f"_o_{c}_count") + F.col(f"_l_{c}_count")))
-    drop = [blk, "_lrn", "_o_n"] + [x for c in sums for x in (
-        f"_l_{c}_total", f"_l_{c}_count", f"_o_{c}_total", f"_o_{c}_count")]
+    for name, (kind, _) in aggs.items():
+        o, l_ = F.col(f"_o_{name}"), F.col(f"_l_{name}")
+        if kind == "max":
+            val = F.greatest(o, l_)
+        else:
+            val = F.coalesce(o, F.lit(0)) + F.coalesce(l_, F.lit(0))
+        out = out.withColumn(name, val)
+    drop = [blk] + [f"_{p}_{n}" for n in aggs for p in ("x", "l", "o")]
     return out.drop(*drop)
+
+
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                   sums: Sequence[str] = (), block_width: int = DEFAULT_BLOCK_WIDTH,
+                   rn: str = "rn") -> DataFrame:
+    """Add ``rn`` (1-based position in the key, in ``order``) and, for each
+    column ``c`` of ``sums``, ``c_total`` (running sum of non-null values,
+    0 when none) and ``c_count`` (running count of non-null values)."""
+    aggs: dict[str, tuple[str, Column]] = {rn: ("count", F.lit(1))}
+    for c in sums:
+        aggs[f"{c}_total"] = ("sum", F.coalesce(F.col(c), F.lit(0)))
+        aggs[f"{c}_count"] = ("count", F.col(c))
+    out = scan(df, keys, order, aggs, block_width)
+    return out.withColumn(rn, F.col(rn).cast("long"))
