@@ -63,7 +63,7 @@ def date_text(d) -> Column:
 
 def parse_date_text(s) -> Column:
     """``yyyy-MM-dd`` text to a DATE; an invalid date such as 2021-02-30 is null."""
-    return F.try_to_date(_c(s), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(_c(s), "yyyy-MM-dd")
 
 
 def utc_midnight(d) -> Column:
