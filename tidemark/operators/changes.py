@@ -46,12 +46,15 @@ def parse_records(records: DataFrame, topics: Iterable[str] | None = None) -> Da
     ``topics`` narrows the scan to the topics that carry the wanted tables;
     the filter is on a plain column, so it reaches the parquet reader and the
     other topics are never decoded.
+
+    The envelope is produced by a generator (``explode`` of a one-element
+    array): filters on its fields then stay above it, so each value is
+    parsed once instead of once per filter reference.
     """
     if topics is not None:
         records = records.where(F.col("topic").isin(list(topics)))
-    text = utf8_text("value")
-    return (records
-            .withColumn("env", parse_envelope(text))
+    env = F.explode(F.array(parse_envelope(utf8_text("value")))).alias("env")
+    return (records.select("*", env)
             .withColumn("reason", quarantine_reason("value", "env")))
 
 
@@ -63,11 +66,17 @@ def changes(records: DataFrame, table: CapturedTable | None = None,
     ``table`` keeps only that captured table (exact ``source.table`` match,
     after a pushed-down topic filter).  ``distinct`` collapses redelivered
     copies: rows sharing a ``seq`` are whole-row copies, so the dedup runs on
-    the narrow projection, after parsing, with map-side partial aggregation.
-    ``extra`` names raw record columns to carry along (e.g. ``key``, ``ts``).
+    the raw, narrow projection before parsing (partial aggregation on the map
+    side; each kept value is parsed once).  ``extra`` names raw record
+    columns to carry along (e.g. ``key``, ``ts``).
     """
-    parsed = parse_records(records, [table.topic] if table else None)
-    out = parsed.where(F.col("value").isNotNull() & F.col("reason").isNull())
+    extra = list(extra)
+    if table is not None:
+        records = records.where(F.col("topic") == table.topic)
+    raw = records.where(F.col("value").isNotNull()).select("seq", "topic", "value", *extra)
+    if distinct:
+        raw = dedup_seq(raw)
+    out = parse_records(raw).where(F.col("reason").isNull())
     if table is not None:
         out = out.where(F.col("env.source.table") == table.table)
     cols = [F.col("seq"),
@@ -82,18 +91,19 @@ def changes(records: DataFrame, table: CapturedTable | None = None,
     out = out.select(*cols)
     if with_diff:
         out = out.withColumn("diff_field", changed_fields("op", "before", "after"))
-    if distinct:
-        out = dedup_seq(out)
     return out
 
 
 def dedup_seq(df: DataFrame) -> DataFrame:
-    """Keep one row per ``seq`` (rows sharing a seq are copies).
+    """Keep one row per ``seq``.
 
-    Works on streams too, where it keeps a state entry per seq; streaming
-    jobs bound that state with a watermark before calling it.
+    Rows sharing a seq are whole-row copies, so this is a ``distinct`` over
+    the (narrow) projection: a hash aggregate keyed on the row bytes, with
+    partial dedup before the shuffle.  ``dropDuplicates(["seq"])`` would
+    carry variable-width columns in ``first()`` buffers and fall back to a
+    sort-based aggregate.
     """
-    return df.dropDuplicates(["seq"])
+    return df.distinct()
 
 
 def typed_changes(chg: DataFrame, table: CapturedTable) -> DataFrame:
@@ -108,6 +118,6 @@ def quarantine(records: DataFrame) -> DataFrame:
     Columns: ``seq, topic, partition, offset, reason, value``.  A tombstone is
     usable; invalid UTF-8 alone is not a reason (bytes are replaced).
     """
-    parsed = parse_records(records)
-    bad = parsed.where(F.col("reason").isNotNull())
-    return dedup_seq(bad.select("seq", "topic", "partition", "offset", "reason", "value"))
+    raw = dedup_seq(records.select("seq", "topic", "partition", "offset", "value"))
+    bad = parse_records(raw).where(F.col("reason").isNotNull())
+    return bad.select("seq", "topic", "partition", "offset", "reason", "value")

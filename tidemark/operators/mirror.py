@@ -65,6 +65,27 @@ def apply_changes(events: DataFrame, table: CapturedTable,
                      for f in table.columns.fields]))
 
 
+def replay(events: DataFrame) -> DataFrame:
+    """Events in key order with ``_prev`` (the row's image before the event,
+    null after a delete or at the start) and ``_last`` (no later event).
+
+    One window per primary key serves both the final table
+    (:func:`current_rows`) and the keys each change invalidates, so the
+    events are parsed and shuffled once.
+    """
+    w = Window.partitionBy("k").orderBy("seq")
+    return (events.where(F.col("k").isNotNull())
+            .withColumn("_prev", F.lag("image").over(w))
+            .withColumn("_last", F.lead("seq").over(w).isNull()))
+
+
+def current_rows(replayed: DataFrame, table: CapturedTable) -> DataFrame:
+    """Final table from :func:`replay` output: each key's last event unless
+    it is a delete."""
+    return (replayed.where(F.col("_last") & (F.col("op") != "d"))
+            .select([F.col(f"image.{f.name}").alias(f.name) for f in table.columns.fields]))
+
+
 def version_history(events: DataFrame, table: CapturedTable) -> DataFrame:
     """Every version of every row with the commit times it was current.
 

@@ -68,7 +68,7 @@ def touched_keys(events: DataFrame, reads: bool = False, snapshot: bool = False)
     """Keys ``(fund_code, quote_date)`` invalidated by keyed quote events.
 
     ``events`` are keyed mirror events (``seq, op, k, image, before``) in any
-    order.  ``c`` gives the after key, ``d`` the before key, ``u`` the after
+    order, or the output of :func:`tidemark.operators.mirror.replay`.  ``c`` gives the after key, ``d`` the before key, ``u`` the after
     key and also the key the row held just before the change when it
     differs -- taken from the previous event of the same row, or from the
     before image when there is none.  With ``reads``, ``r`` gives its after
@@ -81,8 +81,11 @@ def touched_keys(events: DataFrame, reads: bool = False, snapshot: bool = False)
 
     from tidemark.operators.mirror import SNAPSHOT_SEQ
 
-    w = Window.partitionBy("k").orderBy("seq")
-    ev = events.withColumn("_prev", F.lag("image").over(w))
+    if "_prev" in events.columns:
+        ev = events
+    else:
+        w = Window.partitionBy("k").orderBy("seq")
+        ev = events.withColumn("_prev", F.lag("image").over(w))
     prior = F.coalesce(F.col("_prev"), F.col("before"))
     a = F.struct(F.col("image.fund_code").alias("fund_code"),
                  F.col("image.quote_date").alias("quote_date"))

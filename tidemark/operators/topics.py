@@ -12,8 +12,11 @@ RECORD_ID = ["topic", "partition", "offset"]
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per ``(topic, partition, offset)``; copies are one record."""
-    return records.dropDuplicates(RECORD_ID)
+    """One row per ``(topic, partition, offset)``; copies are one record.
+
+    Copies are whole-row equal, so ``distinct`` over the given columns (a
+    hash aggregate) collapses them."""
+    return records.distinct()
 
 
 def number_records(records: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:

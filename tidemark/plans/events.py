@@ -85,7 +85,8 @@ FROM e GROUP BY 1
 
 def distinct_events(spark: SparkSession, tables_dir: str, cols=("seq", "key", "ts", "n")) -> DataFrame:
     """Device events with redelivered copies collapsed (one row per seq)."""
-    return read_table(spark, tables_dir, "keyed_events").select(*cols).dropDuplicates(["seq"])
+    # Copies are whole-row equal: distinct == one row per seq (hash aggregate).
+    return read_table(spark, tables_dir, "keyed_events").select(*cols).distinct()
 
 
 def tumbling_sum(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -187,9 +187,9 @@ def _quote_events(spark, tables_dir, typed=None):
 
 def recompute_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Averages of only the periods containing a key some change affected."""
-    events = _quote_events(spark, tables_dir)
-    current = mirror.apply_changes(events, FUND_QUOTE)
-    dirty = periods.dirty_periods(periods.touched_keys(events))
+    rep = mirror.replay(_quote_events(spark, tables_dir))
+    current = mirror.current_rows(rep, FUND_QUOTE)
+    dirty = periods.dirty_periods(periods.touched_keys(rep))
     return periods.recompute_periods(current, dirty)
 
 
@@ -210,9 +210,9 @@ def live_fund_period_averages_batch(spark: SparkSession, tables_dir: str) -> Dat
     Touched periods are those of every snapshot key and every change key;
     each gets the mean of the final quote table (NULL when emptied).
     """
-    events = _quote_events(spark, tables_dir)
-    current = mirror.apply_changes(events, FUND_QUOTE)
-    dirty = periods.dirty_periods(periods.touched_keys(events, reads=True, snapshot=True))
+    rep = mirror.replay(_quote_events(spark, tables_dir))
+    current = mirror.current_rows(rep, FUND_QUOTE)
+    dirty = periods.dirty_periods(periods.touched_keys(rep, reads=True, snapshot=True))
     return periods.recompute_periods(current, dirty)
 
 
