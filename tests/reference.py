@@ -1,0 +1,131 @@
+"""Straightforward single-process versions of the change jobs, for tests.
+
+They read the test tables with pandas, decode every envelope with ``json``
+and apply the changes one by one in ``seq`` order -- the obvious, slow way.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+from decimal import Decimal
+
+import pandas as pd
+
+OPS = {"r", "c", "u", "d", "t"}
+
+
+def envelopes(tables_dir: str, table: str | None = None) -> list[dict]:
+    cl = pd.read_parquet(f"{tables_dir}/change_log.parquet")
+    seen, out = set(), []
+    for r in cl.sort_values("seq").itertuples(index=False):
+        if r.seq in seen:
+            continue
+        seen.add(r.seq)
+        if r.value is None:
+            continue
+        try:
+            env = json.loads(r.value.decode("utf-8", "replace"), parse_float=Decimal)
+        except ValueError:
+            continue
+        if not isinstance(env, dict) or env.get("op") not in OPS:
+            continue
+        src = env.get("source") or {}
+        if not isinstance(src.get("table"), str):
+            continue
+        if table is not None and src["table"] != table:
+            continue
+        out.append({"seq": int(r.seq), "ts": r.ts, "key": r.key, "env": env,
+                    "op": env["op"], "tb": src["table"], "mt": src.get("ts_ms"),
+                    "before": env.get("before"), "after": env.get("after")})
+    return out
+
+
+def canon(v):
+    """A JSON value in a form where equal values compare equal: numbers by
+    value, and ``1`` differs from ``"1"``."""
+    if isinstance(v, bool) or v is None:
+        return (type(v).__name__, v)
+    if isinstance(v, (int, Decimal)):
+        return ("num", Decimal(v).normalize())
+    if isinstance(v, dict):
+        return ("obj", tuple((k, canon(x)) for k, x in v.items()))
+    if isinstance(v, list):
+        return ("arr", tuple(canon(x) for x in v))
+    return (type(v).__name__, v)
+
+
+def changed(before, after):
+    if before is None:
+        return None
+    after = after or {}
+    return [k for k, v in before.items() if k not in after or canon(v) != canon(after[k])]
+
+
+def epoch_day(n):
+    return None if n is None else dt.date(1970, 1, 1) + dt.timedelta(days=int(n))
+
+
+def quote_row(img):
+    nv = img.get("net_value")
+    return (img.get("fund_code"), epoch_day(img.get("quote_date")),
+            None if nv is None else Decimal(str(nv)))
+
+
+def quote_mirror(tables_dir: str, as_of_ms: int | None = None) -> dict:
+    q = pd.read_parquet(f"{tables_dir}/fund_quote.parquet")
+    rows = {int(r.quote_id): (r.fund_code, r.quote_date, r.net_value)
+            for r in q.itertuples(index=False)}
+    for e in envelopes(tables_dir, "fund_quote"):
+        if as_of_ms is not None and e["mt"] >= as_of_ms:
+            continue
+        if e["op"] in ("c", "r", "u") and e["after"]:
+            rows[int(e["after"]["quote_id"])] = quote_row(e["after"])
+        elif e["op"] == "d" and e["before"]:
+            rows.pop(int(e["before"]["quote_id"]), None)
+    return rows
+
+
+def period_starts(d: dt.date):
+    return [(2, d - dt.timedelta(days=d.weekday())), (3, d.replace(day=1)),
+            (4, d.replace(month=1, day=1))]
+
+
+def averages(rows, periods=None) -> dict:
+    """{(fund, date, type): mean or None} over quote rows (fund, date, value)."""
+    acc = {}
+    for fund, d, v in rows:
+        for t, start in period_starts(d):
+            s = acc.setdefault((fund, start, t), [Decimal(0), 0])
+            if v is not None:
+                s[0] += Decimal(v)
+                s[1] += 1
+    out = {k: (float(s) / n if n else None) for k, (s, n) in acc.items()}
+    if periods is not None:
+        out = {k: out.get(k) for k in periods}
+    return out
+
+
+def live_averages(tables_dir: str) -> dict:
+    """Touched periods (snapshot keys and every change key) with final means."""
+    q = pd.read_parquet(f"{tables_dir}/fund_quote.parquet")
+    touched = {(r.fund_code, r.quote_date) for r in q.itertuples(index=False)}
+    state = {int(r.quote_id): (r.fund_code, r.quote_date, r.net_value)
+             for r in q.itertuples(index=False)}
+    for e in envelopes(tables_dir, "fund_quote"):
+        op, a, b = e["op"], e["after"], e["before"]
+        if op in ("c", "r", "u") and a:
+            k = int(a["quote_id"])
+            new = quote_row(a)
+            touched.add(new[:2])
+            old = state.get(k)
+            if op == "u":
+                prior = old[:2] if old else (quote_row(b)[:2] if b else None)
+                if prior and prior != new[:2]:
+                    touched.add(prior)
+            state[k] = new
+        elif op == "d" and b:
+            touched.add(quote_row(b)[:2])
+            state.pop(int(b["quote_id"]), None)
+    periods = {(f, s, t) for f, d in touched if d is not None for t, s in period_starts(d)}
+    return averages(state.values(), periods)

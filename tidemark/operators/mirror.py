@@ -96,9 +96,10 @@ def version_history(events: DataFrame, table: CapturedTable) -> DataFrame:
     """
     ev = events.where(F.col("op").isin("c", "u", "d") | (F.col("seq") == SNAPSHOT_SEQ))
     w = Window.partitionBy("k").orderBy("seq")
-    ends = F.when(F.col("op").isin("u", "d"), F.col("mt"))
-    ev = ev.withColumn("valid_to_ms", F.first(ends, ignorenulls=True).over(
-        w.rowsBetween(1, Window.unboundedFollowing)))
+    # The next event ends the current version only if it is an update or a
+    # delete; an insert starts a new version and leaves the old one open.
+    nxt_op, nxt_mt = F.lead("op").over(w), F.lead("mt").over(w)
+    ev = ev.withColumn("valid_to_ms", F.when(nxt_op.isin("u", "d"), nxt_mt))
     starts = ev.where(F.col("op") != "d")
     w2 = Window.partitionBy("k").orderBy("seq")
     out = starts.select(
