@@ -13,6 +13,7 @@ from tidemark.functions.envelope import changed_fields, image_text, typed_image
 from tidemark.functions.text import utf8_text
 from tidemark.operators import changes as ch
 from tidemark.operators import topics
+from tidemark.sinks import audit
 from tidemark.sources.captured import FUND_INFO, FUND_QUOTE
 from tidemark.sources.tables import read_table
 
@@ -108,20 +109,13 @@ def change_tail(spark: SparkSession, tables_dir: str, database: str = "fundb",
 
 def change_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One audit row per change: time, source names, operation, both images."""
-    c = ch.changes(_records(spark, tables_dir))
-    return c.select("seq",
-                    F.timestamp_millis("mt").alias("modify_time"),
-                    F.col("db").alias("database"), F.col("sm").alias("schema_name"),
-                    F.col("tb").alias("table_name"), F.col("op").alias("operation"),
-                    F.coalesce(image_text("before"), F.lit("null")).alias("before"),
-                    F.coalesce(image_text("after"), F.lit("null")).alias("after"))
+    return audit.audit_rows(ch.changes(_records(spark, tables_dir))).drop("day")
 
 
 def change_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalized change records keyed by the row's primary key, as topic
     records ready to publish (``seq, key, value``)."""
-    c = ch.changes(_records(spark, tables_dir), extra=["key"])
-    return c.select("seq", utf8_text("key").alias("key"), publish_value().alias("value"))
+    return audit.publish_records(ch.changes(_records(spark, tables_dir), extra=["key"]))
 
 
 def publish_value():
