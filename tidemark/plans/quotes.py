@@ -226,3 +226,19 @@ def approx_net_value_quantiles(spark: SparkSession, tables_dir: str,
             .select("fund_code", "month", "quotes",
                     F.col("p")[0].cast("decimal(18,4)").alias("p50"),
                     F.col("p")[1].cast("decimal(18,4)").alias("p90")))
+
+
+def period_average_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods whose average moved during the capture: the average of the
+    snapshot (``before``), the current one (``after``) and the change.
+
+    A period that emptied has ``after`` NULL; a period that did not exist
+    in the snapshot has ``before`` NULL.  Periods whose value did not move
+    are left out.
+    """
+    keys = ["fund_code", "date", "interval_type"]
+    before = periods.period_averages(_snapshot(spark, tables_dir)).withColumnRenamed("net_value", "before")
+    after = live_fund_period_averages_batch(spark, tables_dir).withColumnRenamed("net_value", "after")
+    j = after.join(before, keys, "left")
+    return (j.where(~F.col("before").eqNullSafe(F.col("after")))
+            .select(*keys, "before", "after", (F.col("after") - F.col("before")).alias("delta")))
