@@ -34,6 +34,18 @@ def parse_envelope(text) -> Column:
     return F.from_json(_c(text), ENVELOPE_DDL, {"columnNameOfCorruptRecord": CORRUPT})
 
 
+
+def parsed_once(expr: Column) -> Column:
+    """Wrap a parse expression in a generator (``explode`` of a one-element
+    array) so its result is computed once per row.
+
+    Without it, Catalyst pushes filters on the parsed fields -- including
+    filters it infers itself, such as ``size(x) > 0`` before an explode --
+    below the projection and copies the parser into each of them.
+    """
+    return F.explode(F.array(expr))
+
+
 def quarantine_reason(value, env) -> Column:
     """Why a record is not a usable change envelope, or null if it is usable.
 

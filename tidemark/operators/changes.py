@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.envelope import (
-    changed_fields, parse_envelope, quarantine_reason, typed_image)
+    changed_fields, parse_envelope, parsed_once, quarantine_reason, typed_image)
 from tidemark.functions.text import utf8_text
 from tidemark.sources.captured import CapturedTable
 
@@ -53,7 +53,7 @@ def parse_records(records: DataFrame, topics: Iterable[str] | None = None) -> Da
     """
     if topics is not None:
         records = records.where(F.col("topic").isin(list(topics)))
-    env = F.explode(F.array(parse_envelope(utf8_text("value")))).alias("env")
+    env = parsed_once(parse_envelope(utf8_text("value"))).alias("env")
     return (records.select("*", env)
             .withColumn("reason", quarantine_reason("value", "env")))
 

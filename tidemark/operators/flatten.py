@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.envelope import parsed_once
+
 NUMBER = "decimal(38,9)"
 
 
@@ -51,7 +53,7 @@ def leaf_value(v: Column, leaf_type: str) -> Column:
 def flatten(docs: DataFrame, pattern: Pattern, json_col: str = "json",
             keep=("doc_id",)) -> DataFrame:
     """One row per leaf: ``keep`` columns, one column per level, the leaf."""
-    cur = docs.select(*keep, F.from_json(json_col, pattern.map_ddl()).alias("_m"))
+    cur = docs.select(*keep, parsed_once(F.from_json(json_col, pattern.map_ddl())).alias("_m"))
     done: list[str] = []
     for level in pattern.levels:
         cur = cur.select(*keep, *done, F.explode("_m").alias(level, "_m"))

@@ -116,12 +116,13 @@ def session_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_window_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sums per device over complete runs of 10 events in arrival order."""
-    return win.count_windows(distinct_events(spark, tables_dir), "key", 10)
+    return win.count_windows(distinct_events(spark, tables_dir, ("seq", "key", "n")), "key", 10)
 
 
 def sliding_count_window_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """At every 2nd event of a device, the sum of its last 10 events."""
-    return win.sliding_count_windows(distinct_events(spark, tables_dir), "key", 10, 2)
+    return win.sliding_count_windows(distinct_events(spark, tables_dir, ("seq", "key", "n")),
+                                     "key", 10, 2)
 
 
 def count_or_timeout_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,14 +132,15 @@ def count_or_timeout_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running event count and amount total per device, in arrival order."""
-    e = running_totals(distinct_events(spark, tables_dir), ["key"], ["seq"], sums=["n"])
+    e = running_totals(distinct_events(spark, tables_dir, ("seq", "key", "n")), ["key"], ["seq"],
+                       sums=["n"])
     return e.select("seq", "key", F.col("rn").alias("events"),
                     F.col("n_total").cast("long").alias("n_total"))
 
 
 def device_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final per-device totals: distinct events, amount total, last seq."""
-    e = distinct_events(spark, tables_dir)
+    e = distinct_events(spark, tables_dir, ("seq", "key", "n"))
     return (e.groupBy("key")
             .agg(F.count(F.lit(1)).alias("events"),
                  F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_total"),

@@ -12,7 +12,7 @@ from tidemark.operators import alerts as al
 from tidemark.operators import changes as ch
 from tidemark.operators import mirror, periods
 from tidemark.plans.changefeed import publish_value
-from tidemark.sinks.versioned import VersionedTable
+from tidemark.sinks.versioned import VersionedTable, bucket_of
 from tidemark.sources.captured import FUND_QUOTE
 from tidemark.streaming.runner import apply_trigger
 
@@ -87,14 +87,15 @@ def apply_quote_batch(batch: DataFrame, batch_id: int, state_root: str, target_r
              .write.mode("overwrite").text(f"{changes_out}/batch={batch_id}"))
         dirty_path = f"{work_root}/dirty/batch={batch_id}"
         if state.manifest()["batch_id"] < batch_id:
-            ev = mirror.keyed_events(typed, FUND_QUOTE).where(F.col("k").isNotNull())
-            old = state.read().join(ev.select(F.col("k").alias("quote_id")).distinct(),
-                                    "quote_id", "left_semi")
+            ev = mirror.keyed_events(typed, FUND_QUOTE).where(F.col("k").isNotNull()).persist()
+            # Only the buckets holding this batch's quotes are read (<= n_buckets ids).
+            buckets = [r[0] for r in ev.select(bucket_of("k", state.n_buckets)).distinct().collect()]
+            old = state.read_buckets(buckets).join(
+                ev.select(F.col("k").alias("quote_id")).distinct(), "quote_id", "left_semi")
             ev = (ev.join(old.select(F.col("quote_id").alias("k"), F.col("_seq").alias("_old_seq")),
                           "k", "left")
                   .where(F.col("_old_seq").isNull() | (F.col("seq") > F.col("_old_seq")))
                   .drop("_old_seq"))
-            ev = ev.persist()
             prior = old.where(~F.col("_deleted")).select(
                 F.col("_seq").alias("seq"), F.lit("_prior").alias("op"),
                 F.lit(None).cast("long").alias("mt"), F.col("quote_id").alias("k"),
