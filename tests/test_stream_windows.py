@@ -65,3 +65,34 @@ def test_count_or_timeout_stream(spark, tmp_dir):
                                delay="0 seconds").awaitTermination()
     got = sorted((r.window_start.second, r.chunk, r.events) for r in spark.read.parquet(out).collect())
     assert got[:4] == [(0, 0, 3), (0, 1, 2), (5, 0, 1), (15, 0, 1)]
+
+
+def test_word_streams(spark, tmp_dir):
+    import json
+
+    from tidemark.streaming import words as ws
+    schema = "seq long, value string, recv_ts timestamp"
+    folder = f"{tmp_dir}/lines"
+    os.makedirs(folder)
+    for idx, rows in enumerate([[(0, "a b a", BASE)], [(1, "a", BASE + dt.timedelta(seconds=1))],
+                                [(2, "z", BASE + dt.timedelta(seconds=60))]]):
+        path = f"{folder}/tmp-{idx}"
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+        part = [f for f in os.listdir(path) if f.startswith("part-")][0]
+        os.rename(f"{path}/{part}", f"{folder}/batch-{idx:03d}.parquet")
+        os.utime(f"{folder}/batch-{idx:03d}.parquet", (time.time() + idx, time.time() + idx))
+
+    def stream():
+        return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+                .option("pathGlobFilter", "batch-*.parquet").parquet(folder))
+
+    ws.running_word_totals(stream(), f"{tmp_dir}/rt", f"{tmp_dir}/ck1").awaitTermination()
+    last = {}
+    for r in sorted(spark.read.text(f"{tmp_dir}/rt/*").collect(), key=lambda r: r.value):
+        j = json.loads(r.value)
+        last[j["word"]] = max(last.get(j["word"], 0), j["count"])
+    assert last == {"a": 3, "b": 1, "z": 1}
+    ws.word_windows(stream(), f"{tmp_dir}/ww", f"{tmp_dir}/ck2").awaitTermination()
+    got = sorted((json.loads(r.value)["word"], json.loads(r.value)["total"])
+                 for r in spark.read.text(f"{tmp_dir}/ww").collect())
+    assert got == [("a", 3), ("b", 1)]
