@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import utc_day, utc_hour
 from tidemark.functions.envelope import changed_fields, image_text, typed_image
-from tidemark.functions.text import utf8_text
 from tidemark.operators import changes as ch
 from tidemark.operators import topics
 from tidemark.sinks import audit

@@ -108,18 +108,23 @@ class VersionedTable:
         m = self.manifest()
         if batch_id <= m["batch_id"]:
             return False
-        new = updates.withColumn(BUCKET, bucket_of(self.bucket_col, self.n_buckets))
-        touched = sorted(r[0] for r in new.select(BUCKET).distinct().collect())  # <= n_buckets
-        if not touched:
-            self._commit(m, batch_id, {})
-            return True
-        old = self.read_buckets(touched)
-        merged = (merge or self.replace_by_key)(old, new.drop(BUCKET))
-        version = m["version"] + 1
-        folder = f"v-{version:08d}"
-        (merged.withColumn(BUCKET, bucket_of(self.bucket_col, self.n_buckets))
-         .repartition(BUCKET)
-         .write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.root}/{folder}"))
+        # The updates are used twice (touched buckets, then the merge); keep
+        # them so they are computed once.
+        new = updates.withColumn(BUCKET, bucket_of(self.bucket_col, self.n_buckets)).persist()
+        try:
+            touched = sorted(r[0] for r in new.select(BUCKET).distinct().collect())  # <= n_buckets
+            if not touched:
+                self._commit(m, batch_id, {})
+                return True
+            old = self.read_buckets(touched)
+            merged = (merge or self.replace_by_key)(old, new.drop(BUCKET))
+            version = m["version"] + 1
+            folder = f"v-{version:08d}"
+            (merged.withColumn(BUCKET, bucket_of(self.bucket_col, self.n_buckets))
+             .repartition(BUCKET)
+             .write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.root}/{folder}"))
+        finally:
+            new.unpersist()
         written = {str(b): f"{folder}/{BUCKET}={b}" for b in touched}
         fs, _ = hadoop_fs(self.spark, self.root)
         for b in touched:   # a touched bucket may end up empty

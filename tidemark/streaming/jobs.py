@@ -46,14 +46,14 @@ def _latest_by_seq(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def seed_period_averages(spark: SparkSession, snapshot: DataFrame, state_root: str,
-                         target_root: str) -> None:
+                         target_root: str, n_buckets: int = 64) -> None:
     """Load the snapshot once: the quote copy and the averages of every
     snapshot period.  Averages are written first, the quote copy last, so a
     crash in between re-seeds both on restart."""
-    state = quote_state(spark, state_root)
+    state = quote_state(spark, state_root, n_buckets)
     if state.exists():
         return
-    average_table(spark, target_root).overwrite(periods.period_averages(snapshot))
+    average_table(spark, target_root, n_buckets).overwrite(periods.period_averages(snapshot))
     rows = snapshot.select(*[F.col(f.name).cast(f.dataType) for f in FUND_QUOTE.columns.fields],
                            F.lit(mirror.SNAPSHOT_SEQ).cast("long").alias("_seq"),
                            F.lit(False).alias("_deleted"))
@@ -61,7 +61,7 @@ def seed_period_averages(spark: SparkSession, snapshot: DataFrame, state_root: s
 
 
 def apply_quote_batch(batch: DataFrame, batch_id: int, state_root: str, target_root: str,
-                      work_root: str, changes_out: str | None) -> None:
+                      work_root: str, changes_out: str | None, n_buckets: int = 64) -> None:
     """One micro-batch of the live average job (called by ``foreachBatch``).
 
     1. normalize the batch's quote changes; drop copies;
@@ -75,8 +75,8 @@ def apply_quote_batch(batch: DataFrame, batch_id: int, state_root: str, target_r
     replay redoes only what did not commit.
     """
     spark = batch.sparkSession
-    state = quote_state(spark, state_root)
-    target = average_table(spark, target_root)
+    state = quote_state(spark, state_root, n_buckets)
+    target = average_table(spark, target_root, n_buckets)
     if target.manifest()["batch_id"] >= batch_id:
         return
     batch = batch.persist()
@@ -122,22 +122,25 @@ def apply_quote_batch(batch: DataFrame, batch_id: int, state_root: str, target_r
 
 def live_period_averages(spark: SparkSession, topic: DataFrame, snapshot: DataFrame,
                          target_root: str, checkpoint: str, changes_out: str | None = None,
-                         trigger: str | None = "availableNow") -> StreamingQuery:
+                         trigger: str | None = "availableNow", n_buckets: int = 64) -> StreamingQuery:
     """Keep the week/month/year average table at ``target_root`` current
     while quote changes stream in on ``topic`` (raw topic records).
 
     The snapshot is read once; the quote copy and batch work files live
     below ``checkpoint``; every change passes on unchanged to ``changes_out``
-    (JSON lines, one folder per batch).
+    (JSON lines, one folder per batch).  ``n_buckets`` sizes both tables:
+    a micro-batch rewrites only the buckets it touches, so more buckets mean
+    smaller rewrites on large tables and more small files on small ones.
     """
     state_root = f"{checkpoint}/quotes"
-    seed_period_averages(spark, snapshot, state_root, target_root)
+    seed_period_averages(spark, snapshot, state_root, target_root, n_buckets)
     # No stream-level dedup: a redelivered copy carries a seq the quote copy
     # already holds, so step 2 of each batch ignores it.
     records = topic
 
     def each(batch, batch_id):
-        apply_quote_batch(batch, batch_id, state_root, target_root, f"{checkpoint}/work", changes_out)
+        apply_quote_batch(batch, batch_id, state_root, target_root, f"{checkpoint}/work",
+                          changes_out, n_buckets)
 
     w = (records.writeStream.foreachBatch(each)
          .option("checkpointLocation", f"{checkpoint}/stream"))

@@ -35,7 +35,7 @@ def mirror_table(spark: SparkSession, root: str, table: CapturedTable,
 
 
 def current(spark: SparkSession, root: str, table: CapturedTable) -> DataFrame:
-    """The live rows of a mirrored table."""
+    """The live rows of a mirrored table (any bucket count)."""
     t = mirror_table(spark, root, table)
     return t.read().where(~F.col("_deleted")).select(*[f.name for f in table.columns.fields])
 
@@ -56,10 +56,11 @@ def _rows(last: DataFrame, table: CapturedTable) -> DataFrame:
 
 
 def apply_batch(batch: DataFrame, batch_id: int, root: str, table: CapturedTable,
-                ops: Sequence[str] = ("c", "r", "u", "d"), truncates: bool = True) -> None:
+                ops: Sequence[str] = ("c", "r", "u", "d"), truncates: bool = True,
+                n_buckets: int = 64) -> None:
     """Merge one micro-batch of raw topic records into the copy."""
     spark = batch.sparkSession
-    state = mirror_table(spark, root, table)
+    state = mirror_table(spark, root, table, n_buckets)
     if state.manifest()["batch_id"] >= batch_id:
         return
     typed = ch.typed_changes(ch.changes(batch, table), table).persist()
@@ -87,28 +88,29 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, table: CapturedTable
 def mirror_stream(spark: SparkSession, topic: DataFrame, table: CapturedTable, root: str,
                   checkpoint: str, snapshot: DataFrame | None = None,
                   ops: Sequence[str] = ("c", "r", "u", "d"), truncates: bool = True,
-                  trigger: str | None = "availableNow") -> StreamingQuery:
+                  trigger: str | None = "availableNow", n_buckets: int = 64) -> StreamingQuery:
     """Start keeping the copy at ``root`` current from ``topic``.
 
     ``snapshot`` (the table as it stood when capture began) seeds an empty
     copy once, ahead of every change.  ``ops`` chooses which changes apply:
     a descriptor-driven upsert passes ``("c", "r", "u")`` and no truncates.
     """
-    state = mirror_table(spark, root, table)
+    state = mirror_table(spark, root, table, n_buckets)
     if snapshot is not None and not state.exists():
         state.overwrite(snapshot.select(
             *[F.col(f.name).cast(f.dataType) for f in table.columns.fields],
             F.lit(mirror.SNAPSHOT_SEQ).cast("long").alias("_seq"), F.lit(False).alias("_deleted")))
 
     def each(batch, batch_id):
-        apply_batch(batch, batch_id, root, table, ops, truncates)
+        apply_batch(batch, batch_id, root, table, ops, truncates, n_buckets)
 
     w = topic.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return apply_trigger(w, trigger).start()
 
 
 def route_upserts(spark: SparkSession, topic: DataFrame, targets: dict[str, tuple[CapturedTable, str]],
-                  checkpoint: str, trigger: str | None = "availableNow") -> StreamingQuery:
+                  checkpoint: str, trigger: str | None = "availableNow",
+                  n_buckets: int = 64) -> StreamingQuery:
     """Descriptor-driven upserts: each captured table named in ``targets``
     (``table name -> (descriptor, target root)``) is upserted into its own
     target; every listed column is overwritten, deletes are not applied."""
@@ -117,7 +119,8 @@ def route_upserts(spark: SparkSession, topic: DataFrame, targets: dict[str, tupl
         batch = batch.persist()
         try:
             for _, (table, root) in sorted(targets.items()):
-                apply_batch(batch, batch_id, root, table, ops=("c", "r", "u"), truncates=False)
+                apply_batch(batch, batch_id, root, table, ops=("c", "r", "u"), truncates=False,
+                            n_buckets=n_buckets)
         finally:
             batch.unpersist()
 
