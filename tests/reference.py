@@ -109,15 +109,26 @@ def averages(rows, periods=None) -> dict:
 def live_averages(tables_dir: str) -> dict:
     """Touched periods (snapshot keys and every change key) with final means."""
     q = pd.read_parquet(f"{tables_dir}/fund_quote.parquet")
-    touched = {(r.fund_code, r.quote_date) for r in q.itertuples(index=False)}
-    state = {int(r.quote_id): (r.fund_code, r.quote_date, r.net_value)
-             for r in q.itertuples(index=False)}
-    for e in envelopes(tables_dir, "fund_quote"):
+    snapshot = {int(r.quote_id): (r.fund_code, r.quote_date, r.net_value)
+                for r in q.itertuples(index=False)}
+    return live_averages_from(snapshot, envelopes(tables_dir, "fund_quote"))
+
+
+def live_averages_from(snapshot: dict, envs: list[dict], reads: bool = True,
+                       snapshot_keys: bool = True) -> dict:
+    """``snapshot``: quote_id -> (fund, date, value); ``envs`` in seq order.
+
+    With ``reads`` and ``snapshot_keys`` off, snapshot rows and re-reads
+    touch no period (the recompute job's rule)."""
+    touched = {row[:2] for row in snapshot.values()} if snapshot_keys else set()
+    state = dict(snapshot)
+    for e in envs:
         op, a, b = e["op"], e["after"], e["before"]
         if op in ("c", "r", "u") and a:
             k = int(a["quote_id"])
             new = quote_row(a)
-            touched.add(new[:2])
+            if op != "r" or reads:
+                touched.add(new[:2])
             old = state.get(k)
             if op == "u":
                 prior = old[:2] if old else (quote_row(b)[:2] if b else None)
@@ -129,3 +140,19 @@ def live_averages(tables_dir: str) -> dict:
             state.pop(int(b["quote_id"]), None)
     periods = {(f, s, t) for f, d in touched if d is not None for t, s in period_starts(d)}
     return averages(state.values(), periods)
+
+
+def version_history(tables_dir: str) -> set:
+    q = pd.read_parquet(f"{tables_dir}/fund_quote.parquet")
+    versions = {int(r.quote_id): [[r.fund_code, r.quote_date, r.net_value, None, None]]
+                for r in q.itertuples(index=False)}
+    for e in envelopes(tables_dir, "fund_quote"):
+        op, a, b = e["op"], e["after"], e["before"]
+        if op in ("u", "d"):
+            k = int((a if op == "u" else b)["quote_id"])
+            if versions.get(k):
+                versions[k][-1][4] = e["mt"]
+        if op in ("c", "u") and a:
+            versions.setdefault(int(a["quote_id"]), []).append([*quote_row(a), e["mt"], None])
+    return {(k, i, f, d, None if v is None else Decimal(str(v)), fr, to)
+            for k, vs in versions.items() for i, (f, d, v, fr, to) in enumerate(vs)}

@@ -108,3 +108,42 @@ def test_audit_images_parse_back(spark, tables_dir):
         e = envs[r.seq]
         assert json.loads(r.before) == json.loads(json.dumps(e["before"], default=float))
         assert json.loads(r.after) == json.loads(json.dumps(e["after"], default=float))
+
+
+def _utc_day(ms):
+    import datetime as dt
+    return dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).date()
+
+
+def test_changed_keys_estimate_within_bound(spark, tables_dir):
+    import collections
+    exact = collections.defaultdict(set)
+    counts = collections.Counter()
+    for e in ref.envelopes(tables_dir):
+        if e["key"] is None:
+            continue
+        day = _utc_day(e["mt"])
+        exact[(e["tb"], day)].add(bytes(e["key"]))
+        counts[(e["tb"], day)] += 1
+    got = changefeed.approx_changed_keys_daily(spark, tables_dir).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        n = len(exact[(r.tb, r.day)])
+        assert r.changes == counts[(r.tb, r.day)] and abs(r.changed_keys - n) <= 0.05 * n
+
+
+def test_latency_quantiles_rank_bound(spark, tables_dir):
+    import collections
+    import math
+    lat = collections.defaultdict(list)
+    for e in ref.envelopes(tables_dir):
+        ts_ms = int(e["ts"].value // 1_000_000)
+        day = _utc_day(e["mt"])
+        lat[(e["tb"], day)].append(ts_ms - e["mt"])
+    for r in changefeed.capture_latency_quantiles(spark, tables_dir).collect():
+        vals = sorted(lat[(r.tb, r.day)])
+        n = len(vals)
+        assert r.changes == n
+        for q, est in ((0.5, r.p50_ms), (0.99, r.p99_ms)):
+            ranks = [i + 1 for i, v in enumerate(vals) if v == est]
+            assert ranks and min(abs(x - math.ceil(q * n)) for x in ranks) <= max(1, 0.01 * n)

@@ -177,3 +177,23 @@ def test_quantiles_rank_bound(spark, tables_dir):
             target = math.ceil(qq * n)
             ranks = [i + 1 for i, v in enumerate(vals) if abs(v - float(est)) < 1e-9]
             assert ranks and min(abs(x - target) for x in ranks) <= max(1, 0.01 * n)
+
+
+def test_recompute_periods_matches_reference(spark, tables_dir):
+    q = __import__("pandas").read_parquet(f"{tables_dir}/fund_quote.parquet")
+    snap = {int(r.quote_id): (r.fund_code, r.quote_date, r.net_value) for r in q.itertuples(index=False)}
+    exp = ref.live_averages_from(snap, ref.envelopes(tables_dir, "fund_quote"),
+                                 reads=False, snapshot_keys=False)
+    got = _periods(quotes.recompute_periods(spark, tables_dir))
+    assert got.keys() == exp.keys()
+    assert all(_close(got[k], exp[k]) for k in exp)
+
+
+def test_version_history_matches_reference(spark, tables_dir):
+    got = {(r.quote_id, r.version, r.fund_code, r.quote_date,
+            None if r.net_value is None else Decimal(str(r.net_value)), r.valid_from_ms, r.valid_to_ms)
+           for r in quotes.quote_version_history(spark, tables_dir).collect()}
+    exp = {(k, i, f, d, None if v is None else v.normalize(), fr, to)
+           for k, i, f, d, v, fr, to in ref.version_history(tables_dir)}
+    got = {(k, i, f, d, None if v is None else v.normalize(), fr, to) for k, i, f, d, v, fr, to in got}
+    assert got == exp
