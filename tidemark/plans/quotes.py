@@ -56,21 +56,29 @@ def _snapshot(spark, tables_dir):
     return read_table(spark, tables_dir, "fund_quote")
 
 
-def typed_table_changes(spark: SparkSession, tables_dir: str, table: CapturedTable) -> DataFrame:
-    """Distinct, typed changes of one captured table."""
-    return ch.typed_changes(ch.changes(_records(spark, tables_dir), table), table)
+def typed_table_changes(spark: SparkSession, tables_dir: str, table: CapturedTable,
+                        distinct: bool = True) -> DataFrame:
+    """Typed changes of one captured table.
+
+    ``distinct=False`` keeps redelivered copies.  Jobs whose result only
+    depends on the last change per key (mirrors, replays) pass it: a copy
+    carries the same seq and image as its original, so it cannot change the
+    result, and the dedup shuffle of the raw feed is saved.
+    """
+    return ch.typed_changes(ch.changes(_records(spark, tables_dir), table, distinct=distinct), table)
 
 
 def quote_mirror(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quote table after applying every captured change to the snapshot."""
-    return mirror.apply_changes(_quote_events(spark, tables_dir), FUND_QUOTE)
+    return mirror.apply_changes(_quote_events(spark, tables_dir, distinct=False), FUND_QUOTE)
 
 
 def quotes_as_of(spark: SparkSession, tables_dir: str,
                  as_of: str = "2022-02-15T00:00:00") -> DataFrame:
     """The quote table as it stood at a commit time during the capture."""
     cut = int(dt.datetime.fromisoformat(as_of).replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
-    typed = typed_table_changes(spark, tables_dir, FUND_QUOTE).where(F.col("mt") < F.lit(cut))
+    typed = typed_table_changes(spark, tables_dir, FUND_QUOTE, distinct=False).where(
+        F.col("mt") < F.lit(cut))
     events = mirror.snapshot_events(_snapshot(spark, tables_dir), FUND_QUOTE).unionByName(
         mirror.keyed_events(typed, FUND_QUOTE))
     return mirror.apply_changes(events, FUND_QUOTE)
@@ -86,7 +94,7 @@ def quote_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _mirror_without_snapshot(spark, tables_dir, table, ops=("c", "r", "u", "d"),
                              truncates: bool = False) -> DataFrame:
-    typed = typed_table_changes(spark, tables_dir, table)
+    typed = typed_table_changes(spark, tables_dir, table, distinct=False)
     events = mirror.keyed_events(typed, table, ops=ops)
     t = typed.where(F.col("op") == "t").select("seq") if truncates else None
     return mirror.apply_changes(events, table, truncates=t)
@@ -175,19 +183,20 @@ def yearly_average(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def affected_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fund and date keys whose period averages each quote change invalidates."""
-    typed = typed_table_changes(spark, tables_dir, FUND_QUOTE)
-    return periods.affected_keys(typed).dropDuplicates(["seq", "fund_code", "quote_date"])
+    typed = typed_table_changes(spark, tables_dir, FUND_QUOTE, distinct=False)
+    # Copies give the same (seq, key) rows; the final distinct collapses them.
+    return periods.affected_keys(typed).distinct()
 
 
-def _quote_events(spark, tables_dir, typed=None):
-    typed = typed if typed is not None else typed_table_changes(spark, tables_dir, FUND_QUOTE)
+def _quote_events(spark, tables_dir, distinct: bool = True):
+    typed = typed_table_changes(spark, tables_dir, FUND_QUOTE, distinct=distinct)
     return mirror.snapshot_events(_snapshot(spark, tables_dir), FUND_QUOTE).unionByName(
         mirror.keyed_events(typed, FUND_QUOTE))
 
 
 def recompute_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Averages of only the periods containing a key some change affected."""
-    rep = mirror.replay(_quote_events(spark, tables_dir))
+    rep = mirror.replay(_quote_events(spark, tables_dir, distinct=False))
     current = mirror.current_rows(rep, FUND_QUOTE)
     dirty = periods.dirty_periods(periods.touched_keys(rep))
     return periods.recompute_periods(current, dirty)
@@ -210,7 +219,7 @@ def live_fund_period_averages_batch(spark: SparkSession, tables_dir: str) -> Dat
     Touched periods are those of every snapshot key and every change key;
     each gets the mean of the final quote table (NULL when emptied).
     """
-    rep = mirror.replay(_quote_events(spark, tables_dir))
+    rep = mirror.replay(_quote_events(spark, tables_dir, distinct=False))
     current = mirror.current_rows(rep, FUND_QUOTE)
     dirty = periods.dirty_periods(periods.touched_keys(rep, reads=True, snapshot=True))
     return periods.recompute_periods(current, dirty)
