@@ -21,6 +21,7 @@ from tidemark.functions.envelope import (
     changed_fields, parse_envelope, parsed_once, quarantine_reason, typed_image)
 from tidemark.functions.text import utf8_text
 from tidemark.sources.captured import CapturedTable
+from tidemark.sources.tables import spread
 
 RECORD_COLUMNS = ["seq", "topic", "partition", "offset", "key", "value", "ts"]
 
@@ -74,8 +75,7 @@ def changes(records: DataFrame, table: CapturedTable | None = None,
     if table is not None:
         records = records.where(F.col("topic") == table.topic)
     raw = records.where(F.col("value").isNotNull()).select("seq", "topic", "value", *extra)
-    if distinct:
-        raw = dedup_seq(raw)
+    raw = dedup_seq(raw) if distinct else spread(raw)
     out = parse_records(raw).where(F.col("reason").isNull())
     if table is not None:
         out = out.where(F.col("env.source.table") == table.table)

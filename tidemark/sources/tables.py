@@ -27,3 +27,20 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-partitioned batch input over the cluster's cores.
+
+    A large file with few row groups scans as few partitions; heavy per-row
+    work after it (JSON parsing) would then run on few cores.  When the
+    input has fewer partitions than the default parallelism, rows are
+    redistributed round-robin; inputs that already scan in parallel (the
+    usual case for large tables) are left alone.  Streams are left alone.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
