@@ -147,3 +147,12 @@ def test_latency_quantiles_rank_bound(spark, tables_dir):
         for q, est in ((0.5, r.p50_ms), (0.99, r.p99_ms)):
             ranks = [i + 1 for i, v in enumerate(vals) if v == est]
             assert ranks and min(abs(x - math.ceil(q * n)) for x in ranks) <= max(1, 0.01 * n)
+
+
+def test_append_new_records_never_repeats_a_seq(spark, odd_dir, tmp_dir):
+    from tidemark.sinks.audit import append_new_records
+    recs = spark.read.parquet(f"{odd_dir}/change_log.parquet")
+    append_new_records(recs.where("seq % 2 = 0"), f"{tmp_dir}/t")
+    append_new_records(recs, f"{tmp_dir}/t")
+    out = spark.read.parquet(f"{tmp_dir}/t")
+    assert out.count() == out.select("seq").distinct().count() == recs.select("seq").distinct().count()

@@ -142,3 +142,17 @@ def test_latest_values(spark, tables_dir):
     best = flat.sort_values(["date", "doc_id"]).groupby(["code", "item"]).tail(1)
     got = {(r.code, r.item): (r.date, r.doc_id) for r in reports.report_latest_values(spark, tables_dir).collect()}
     assert got == {(r.code, r.item): (r.date, r.doc_id) for r in best.itertuples()}
+
+
+def test_single_request_pushes_filters(spark, tables_dir):
+    from tidemark.operators.lookup import answer_one
+    md = lookups.lookup_tables(spark, tables_dir)[0]
+    first = md.frame.orderBy("member_id").first()
+    df = answer_one(md, {"tableName": "member_directory", "targetField": ["name", "age"],
+                         "param": {"member_id": str(first.member_id)}})
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(member_id), EqualTo(member_id," in plan
+    got = {(r.field, r.value) for r in df.collect()}
+    assert got == {("name", first.name), ("age", None if first.age is None else str(first.age))}
+    everyone = answer_one(md, {"tableName": "member_directory", "targetField": ["name"], "param": {"1": "1"}})
+    assert everyone.count() == md.frame.count()

@@ -60,3 +60,36 @@ def stream_publish(chg: DataFrame, checkpoint: str, topic: str | None = None,
         w = (recs.writeStream.format("json").option("path", path)
              .option("checkpointLocation", checkpoint))
     return apply_trigger(w, trigger).start()
+
+
+def write_quarantine(bad: DataFrame, path: str) -> None:
+    """Append quarantined records (raw value included) to their own table."""
+    bad.write.mode("append").parquet(path)
+
+
+def stream_quarantine(topic: DataFrame, path: str, checkpoint: str,
+                      trigger: str | None = "availableNow") -> StreamingQuery:
+    """Set aside unusable records as they arrive, while other jobs keep
+    processing the usable ones from the same topic."""
+    from tidemark.operators.changes import parse_records
+
+    bad = (parse_records(topic).where(F.col("reason").isNotNull())
+           .select("seq", "topic", "partition", "offset", "reason", "value", "ts"))
+    w = (bad.writeStream.format("parquet").option("path", path)
+         .option("checkpointLocation", checkpoint))
+    return apply_trigger(w, trigger).start()
+
+
+def append_new_records(records: DataFrame, path: str) -> None:
+    """Append records with a seq the table at ``path`` does not hold yet,
+    each distinct seq once with its number of copies.  Later runs append
+    only what is new, so no seq is stored twice."""
+    from tidemark.operators.topics import dedup_with_copies
+    from tidemark.session import hadoop_fs
+
+    fresh = dedup_with_copies(records)
+    fs, p = hadoop_fs(records.sparkSession, path)
+    if fs.exists(p):
+        held = records.sparkSession.read.parquet(path).select("seq")
+        fresh = fresh.join(held, "seq", "left_anti")
+    fresh.write.mode("append").parquet(path)

@@ -32,3 +32,14 @@ def stream_lines(df: DataFrame, path: str, checkpoint: str,
         w = (df.writeStream.outputMode(output_mode).foreachBatch(each)
              .option("checkpointLocation", checkpoint))
     return apply_trigger(w, trigger).start()
+
+
+def write_keyed_table(df: DataFrame, path: str, keys: list[str], partition_by: str | None = None) -> None:
+    """Write a table with one row per key (checked), optionally partitioned."""
+    dupes = df.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
+    if dupes:
+        raise ValueError(f"rows are not unique on {keys}")
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(partition_by)
+    w.parquet(path)
