@@ -94,3 +94,22 @@ def test_filter_changes_and_daily_counts(spark, tables_dir):
     assert f.where(~F.col("op").isin("c", "u")).count() == 0
     total = alerting.alert_counts_daily(spark, tables_dir).agg(F.sum("alerts")).first()[0] or 0
     assert total == alerting.change_alerts(spark, tables_dir).count()
+
+
+def test_alert_rule_check(spark, tables_dir):
+    import pandas as pd
+    got = {r.rule_id: r for r in alerting.alert_rule_check(spark, tables_dir).collect()}
+    rules = pd.read_parquet(f"{tables_dir}/alert_rules.parquet")
+    envs = ref.envelopes(tables_dir)
+    tables = {e["tb"] for e in envs}
+    fields = {(e["tb"], f) for e in envs if e["after"] for f in e["after"]}
+    counts = {}
+    for seq, rule in _brute_alerts(tables_dir, ("c", "u")):
+        counts[rule] = counts.get(rule, 0) + 1
+    for r in rules.itertuples():
+        g = got[r.rule_id]
+        assert g.sign_known == (r.sign in ("g", "l"))
+        assert g.threshold_usable == (not math.isnan(r.threshold))
+        assert g.table_seen == (r.tb in tables)
+        assert g.field_seen == ((r.tb, r.field) in fields)
+        assert g.alerts == counts.get(r.rule_id, 0)

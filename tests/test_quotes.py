@@ -197,3 +197,15 @@ def test_version_history_matches_reference(spark, tables_dir):
            for k, i, f, d, v, fr, to in ref.version_history(tables_dir)}
     got = {(k, i, f, d, None if v is None else v.normalize(), fr, to) for k, i, f, d, v, fr, to in got}
     assert got == exp
+
+
+def test_fund_code_variants(spark, odd_dir):
+    import pandas as pd
+    q = pd.read_parquet(f"{odd_dir}/fund_quote.parquet")
+    counts = q.fund_code.value_counts()
+    folded = {}
+    for code in counts.index:
+        folded.setdefault(code.strip(" ").upper(), []).append(code)
+    exp = {(k, c, int(counts[c])) for k, cs in folded.items() if len(cs) > 1 for c in cs}
+    got = {(r.folded, r.fund_code, r.quotes) for r in quotes.fund_code_variants(spark, odd_dir).collect()}
+    assert got == exp

@@ -47,3 +47,28 @@ def alert_counts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = change_alerts(spark, tables_dir)
     return (a.groupBy("rule_id", utc_day("mt").alias("day"))
             .agg(F.count(F.lit(1)).alias("alerts")))
+
+
+def alert_rule_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Health of every rule: a known sign, a usable threshold, a table the
+    feed carries, a field its new rows hold, and how many alerts it raised.
+
+    Fields seen per table come from one aggregation over the after images
+    (distinct ``(tb, field)`` pairs, partially aggregated); the rule table is
+    joined to those small results.
+    """
+    chg, rules = _inputs(spark, tables_dir)
+    seen_tables = chg.select("tb").distinct().withColumn("table_seen", F.lit(True))
+    seen_fields = (chg.where(F.col("after").isNotNull())
+                   .select("tb", F.explode(F.map_keys("after")).alias("field")).distinct()
+                   .withColumn("field_seen", F.lit(True)))
+    counts = (al.alerts(chg, rules).groupBy("rule_id")
+              .agg(F.count(F.lit(1)).alias("alerts")))
+    return (rules.join(seen_tables, "tb", "left").join(seen_fields, ["tb", "field"], "left")
+            .join(counts, "rule_id", "left")
+            .select("rule_id", "tb", "field", "sign", "threshold",
+                    F.col("sign").isin("g", "l").alias("sign_known"),
+                    (~F.isnan("threshold")).alias("threshold_usable"),
+                    F.coalesce("table_seen", F.lit(False)).alias("table_seen"),
+                    F.coalesce("field_seen", F.lit(False)).alias("field_seen"),
+                    F.coalesce("alerts", F.lit(0)).cast("long").alias("alerts")))

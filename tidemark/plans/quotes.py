@@ -251,3 +251,19 @@ def period_average_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     j = after.join(before, keys, "left")
     return (j.where(~F.col("before").eqNullSafe(F.col("after")))
             .select(*keys, "before", "after", (F.col("after") - F.col("before")).alias("delta")))
+
+
+def fund_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fund codes that differ only in case or surrounding spaces.
+
+    Codes compare exactly everywhere else, so ``'FD000001 '`` and
+    ``'fd000001'`` are separate funds; this report lists each group of
+    spellings that fold together (trimmed, upper case), with the quotes each
+    spelling holds, so the source can be cleaned.
+    """
+    q = _snapshot(spark, tables_dir).select("fund_code")
+    per_code = q.groupBy("fund_code").agg(F.count(F.lit(1)).alias("quotes"))
+    folded = per_code.withColumn("folded", F.upper(F.trim("fund_code")))
+    groups = (folded.groupBy("folded").agg(F.count(F.lit(1)).alias("spellings"))
+              .where(F.col("spellings") > 1))
+    return folded.join(groups, "folded").select("folded", "fund_code", "quotes", "spellings")
