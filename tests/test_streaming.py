@@ -84,7 +84,7 @@ def test_live_period_averages_resume_equals_batch(spark, tmp_dir):
     _write_batch(spark, feed, 2, BATCHES[2])        # more changes arrive; the job restarts
     jobs.live_period_averages(spark, _stream(spark, feed), snap, target, ck).awaitTermination()
     assert jobs.average_table(spark, target).manifest()["batch_id"] > first
-    got = _periods(jobs.average_table(spark, target).read())
+    got = _periods(jobs.read_averages(spark, target))
     exp = _periods(_batch_result(spark, feed, snap))
     assert got.keys() == exp.keys()
     assert all((got[k] is None and exp[k] is None) or abs(got[k] - exp[k]) < 1e-9 for k in exp)

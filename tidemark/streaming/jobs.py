@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import alerts as al
 from tidemark.operators import changes as ch
+from tidemark.functions.dates import period_starts
 from tidemark.operators import mirror, periods
 from tidemark.plans.changefeed import publish_value
 from tidemark.sinks.versioned import VersionedTable, bucket_of
@@ -22,9 +23,12 @@ DEDUP_WATERMARK = "1 hour"
 
 QUOTE_STATE = T.StructType(list(FUND_QUOTE.columns.fields) + [
     T.StructField("_seq", T.LongType()), T.StructField("_deleted", T.BooleanType())])
-AVERAGES = T.StructType([
+# Stored per period: the exact sum and count of non-null net values.
+PERIOD_STATE = T.StructType([
     T.StructField("fund_code", T.StringType()), T.StructField("date", T.DateType()),
-    T.StructField("interval_type", T.IntegerType()), T.StructField("net_value", T.DoubleType())])
+    T.StructField("interval_type", T.IntegerType()),
+    T.StructField("net_sum", T.DecimalType(38, 4)), T.StructField("net_count", T.LongType())])
+PERIOD_KEYS = ["fund_code", "date", "interval_type"]
 
 
 def quote_state(spark: SparkSession, root: str, n_buckets: int = 64) -> VersionedTable:
@@ -33,9 +37,16 @@ def quote_state(spark: SparkSession, root: str, n_buckets: int = 64) -> Versione
 
 
 def average_table(spark: SparkSession, root: str, n_buckets: int = 64) -> VersionedTable:
-    """The period-average table keyed by fund, date and interval type."""
-    return VersionedTable(spark, root, AVERAGES, ["fund_code", "date", "interval_type"],
-                          "fund_code", n_buckets)
+    """Per-period sums and counts keyed by fund, date and interval type."""
+    return VersionedTable(spark, root, PERIOD_STATE, PERIOD_KEYS, "fund_code", n_buckets)
+
+
+def read_averages(spark: SparkSession, root: str, n_buckets: int = 64) -> DataFrame:
+    """The average table: ``fund_code, date, interval_type, net_value`` with
+    NULL where a period holds no value."""
+    t = average_table(spark, root, n_buckets).read()
+    mean = F.col("net_sum").cast("double") / F.col("net_count")
+    return t.select(*PERIOD_KEYS, F.when(F.col("net_count") > 0, mean).alias("net_value"))
 
 
 def _latest_by_seq(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -45,15 +56,40 @@ def _latest_by_seq(old: DataFrame, new: DataFrame) -> DataFrame:
             .select("r.*"))
 
 
+def _add_deltas(old: DataFrame, delta: DataFrame) -> DataFrame:
+    d = delta.select(*PERIOD_KEYS, F.col("net_sum").alias("_ds"), F.col("net_count").alias("_dc"))
+    j = old.join(d, PERIOD_KEYS, "full_outer")
+    return j.select(*PERIOD_KEYS,
+                    (F.coalesce("net_sum", F.lit(0)) + F.coalesce("_ds", F.lit(0)))
+                    .cast("decimal(38,4)").alias("net_sum"),
+                    (F.coalesce("net_count", F.lit(0)) + F.coalesce("_dc", F.lit(0)))
+                    .cast("long").alias("net_count"))
+
+
+def _period_contributions(rows: DataFrame, sign: int) -> DataFrame:
+    """Each quote row's share of its week, month and year: ``sign`` times its
+    value and 1 (0 for a null value)."""
+    p = F.explode(period_starts("quote_date")).alias("p")
+    return (rows.where(F.col("quote_date").isNotNull())
+            .select("fund_code", "net_value", p)
+            .select("fund_code", "p.date", "p.interval_type",
+                    (F.coalesce(F.col("net_value"), F.lit(0)) * F.lit(sign))
+                    .cast("decimal(38,4)").alias("net_sum"),
+                    (F.col("net_value").isNotNull().cast("long") * F.lit(sign)).alias("net_count")))
+
+
 def seed_period_averages(spark: SparkSession, snapshot: DataFrame, state_root: str,
                          target_root: str, n_buckets: int = 64) -> None:
-    """Load the snapshot once: the quote copy and the averages of every
-    snapshot period.  Averages are written first, the quote copy last, so a
+    """Load the snapshot once: the quote copy and the sums of every snapshot
+    period.  The period sums are written first and the quote copy last, so a
     crash in between re-seeds both on restart."""
     state = quote_state(spark, state_root, n_buckets)
     if state.exists():
         return
-    average_table(spark, target_root, n_buckets).overwrite(periods.period_averages(snapshot))
+    sums = (_period_contributions(snapshot, 1).groupBy(*PERIOD_KEYS)
+            .agg(F.sum("net_sum").cast("decimal(38,4)").alias("net_sum"),
+                 F.sum("net_count").alias("net_count")))
+    average_table(spark, target_root, n_buckets).overwrite(sums)
     rows = snapshot.select(*[F.col(f.name).cast(f.dataType) for f in FUND_QUOTE.columns.fields],
                            F.lit(mirror.SNAPSHOT_SEQ).cast("long").alias("_seq"),
                            F.lit(False).alias("_deleted"))
@@ -66,18 +102,23 @@ def apply_quote_batch(batch: DataFrame, batch_id: int, state_root: str, target_r
 
     1. normalize the batch's quote changes; drop copies;
     2. ignore changes the quote copy already holds (``seq`` not newer);
-    3. find the keys they invalidate, using each row's previous state;
-    4. apply them to the quote copy (last change per quote wins);
-    5. recompute the invalidated periods and upsert the averages,
-       overwriting with NULL where a period emptied.
-
-    Steps 3-4 and 5 commit separately, each recording the batch id, so a
-    replay redoes only what did not commit.
+    3. read the previous rows of the changed quotes (only their buckets);
+    4. per period, the delta is new rows' values minus previous rows' values
+       (sum and count of non-null values); every invalidated period gets a
+       row, so an emptied period keeps its row with NULL;
+    5. add the deltas to the period sums, then apply the changes to the
+       quote copy (last change per quote wins).
+
+    The work per batch grows with the batch, not with the quote table: no
+    period is recomputed from all its quotes.  Sums are exact decimals, so
+    deltas never drift.  Step 5 commits the period sums before the quote
+    copy, each recording the batch id; a replay skips what committed and
+    redoes the rest from the unchanged quote copy.
     """
     spark = batch.sparkSession
     state = quote_state(spark, state_root, n_buckets)
     target = average_table(spark, target_root, n_buckets)
-    if target.manifest()["batch_id"] >= batch_id:
+    if state.manifest()["batch_id"] >= batch_id:
         return
     batch = batch.persist()
     try:
@@ -85,37 +126,43 @@ def apply_quote_batch(batch: DataFrame, batch_id: int, state_root: str, target_r
         if changes_out:
             (ch.changes(batch, FUND_QUOTE).select(publish_value().alias("value"))
              .write.mode("overwrite").text(f"{changes_out}/batch={batch_id}"))
-        dirty_path = f"{work_root}/dirty/batch={batch_id}"
-        if state.manifest()["batch_id"] < batch_id:
-            ev = mirror.keyed_events(typed, FUND_QUOTE).where(F.col("k").isNotNull()).persist()
-            # Only the buckets holding this batch's quotes are read (<= n_buckets ids).
-            buckets = [r[0] for r in ev.select(bucket_of("k", state.n_buckets)).distinct().collect()]
-            old = state.read_buckets(buckets).join(
-                ev.select(F.col("k").alias("quote_id")).distinct(), "quote_id", "left_semi")
-            ev = (ev.join(old.select(F.col("quote_id").alias("k"), F.col("_seq").alias("_old_seq")),
-                          "k", "left")
-                  .where(F.col("_old_seq").isNull() | (F.col("seq") > F.col("_old_seq")))
-                  .drop("_old_seq"))
-            prior = old.where(~F.col("_deleted")).select(
+        ev = mirror.keyed_events(typed, FUND_QUOTE).where(F.col("k").isNotNull()).persist()
+        # Only the buckets holding this batch's quotes are read (<= n_buckets ids).
+        buckets = [r[0] for r in ev.select(bucket_of("k", state.n_buckets)).distinct().collect()]
+        old = state.read_buckets(buckets).join(
+            ev.select(F.col("k").alias("quote_id")).distinct(), "quote_id", "left_semi")
+        ev = (ev.join(old.select(F.col("quote_id").alias("k"), F.col("_seq").alias("_old_seq")),
+                      "k", "left")
+              .where(F.col("_old_seq").isNull() | (F.col("seq") > F.col("_old_seq")))
+              .drop("_old_seq"))
+        last = (ev.groupBy("k").agg(F.max_by(F.struct("op", "image"), "seq").alias("l"),
+                                    F.max("seq").alias("_seq")))
+        new_rows = last.select(
+            F.col("k").alias("quote_id"),
+            *[F.col(f"l.image.{f.name}").alias(f.name) for f in FUND_QUOTE.columns.fields
+              if f.name != "quote_id"],
+            "_seq", (F.col("l.op") == "d").alias("_deleted")).persist()
+        if target.manifest()["batch_id"] < batch_id:
+            prev = old.where(~F.col("_deleted")).join(
+                new_rows.select("quote_id"), "quote_id", "left_semi")
+            prior = prev.select(
                 F.col("_seq").alias("seq"), F.lit("_prior").alias("op"),
                 F.lit(None).cast("long").alias("mt"), F.col("quote_id").alias("k"),
                 F.struct(*[F.col(f.name) for f in FUND_QUOTE.columns.fields]).alias("image"),
                 F.lit(None).cast(FUND_QUOTE.columns).alias("before"))
-            keys = periods.touched_keys(ev.unionByName(prior), reads=True)
-            periods.dirty_periods(keys).write.mode("overwrite").parquet(dirty_path)
-            last = (ev.groupBy("k").agg(F.max_by(F.struct("op", "image"), "seq").alias("l"),
-                                        F.max("seq").alias("_seq")))
-            new_rows = last.select(
-                F.col("k").alias("quote_id"),
-                *[F.col(f"l.image.{f.name}").alias(f.name) for f in FUND_QUOTE.columns.fields
-                  if f.name != "quote_id"],
-                "_seq", (F.col("l.op") == "d").alias("_deleted"))
-            state.upsert(new_rows, batch_id, merge=_latest_by_seq)
-            ev.unpersist()
-        dirty = spark.read.schema("fund_code string, date date, interval_type int").parquet(dirty_path)
-        current = state.read().where(~F.col("_deleted"))
-        current = current.join(dirty.select("fund_code").distinct(), "fund_code", "left_semi")
-        target.upsert(periods.recompute_periods(current, dirty), batch_id)
+            touched = periods.dirty_periods(periods.touched_keys(ev.unionByName(prior), reads=True))
+            zero = touched.select(*PERIOD_KEYS, F.lit(0).cast("decimal(38,4)").alias("net_sum"),
+                                  F.lit(0).cast("long").alias("net_count"))
+            delta = (_period_contributions(new_rows.where(~F.col("_deleted")), 1)
+                     .unionByName(_period_contributions(prev, -1))
+                     .unionByName(zero)
+                     .groupBy(*PERIOD_KEYS)
+                     .agg(F.sum("net_sum").cast("decimal(38,4)").alias("net_sum"),
+                          F.sum("net_count").cast("long").alias("net_count")))
+            target.upsert(delta, batch_id, merge=_add_deltas)
+        state.upsert(new_rows, batch_id, merge=_latest_by_seq)
+        new_rows.unpersist()
+        ev.unpersist()
     finally:
         batch.unpersist()
 
@@ -124,25 +171,25 @@ def live_period_averages(spark: SparkSession, topic: DataFrame, snapshot: DataFr
                          target_root: str, checkpoint: str, changes_out: str | None = None,
                          trigger: str | None = "availableNow", n_buckets: int = 64) -> StreamingQuery:
     """Keep the week/month/year average table at ``target_root`` current
-    while quote changes stream in on ``topic`` (raw topic records).
-
-    The snapshot is read once; the quote copy and batch work files live
-    below ``checkpoint``; every change passes on unchanged to ``changes_out``
-    (JSON lines, one folder per batch).  ``n_buckets`` sizes both tables:
-    a micro-batch rewrites only the buckets it touches, so more buckets mean
-    smaller rewrites on large tables and more small files on small ones.
+    while quote changes stream in on ``topic`` (raw topic records); read it
+    with :func:`read_averages`.
+
+    The snapshot is read once; the quote copy lives below ``checkpoint``;
+    every change passes on unchanged to ``changes_out`` (JSON lines, one
+    folder per batch).  ``n_buckets`` sizes both tables: a micro-batch
+    rewrites only the buckets it touches, so more buckets mean smaller
+    rewrites on large tables and more small files on small ones.
     """
     state_root = f"{checkpoint}/quotes"
     seed_period_averages(spark, snapshot, state_root, target_root, n_buckets)
     # No stream-level dedup: a redelivered copy carries a seq the quote copy
-    # already holds, so step 2 of each batch ignores it.
-    records = topic
+    # already holds, so each batch ignores it.
 
     def each(batch, batch_id):
         apply_quote_batch(batch, batch_id, state_root, target_root, f"{checkpoint}/work",
                           changes_out, n_buckets)
 
-    w = (records.writeStream.foreachBatch(each)
+    w = (topic.writeStream.foreachBatch(each)
          .option("checkpointLocation", f"{checkpoint}/stream"))
     return apply_trigger(w, trigger).start()
 
