@@ -17,7 +17,8 @@ RECORD_SCHEMA = ("seq bigint, topic string, partition int, offset bigint, key bi
 
 def _from_kafka(df: DataFrame) -> DataFrame:
     seq_header = F.filter("headers", lambda h: h["key"] == "seq")
-    seq = F.conv(F.hex(F.element_at(seq_header, 1)["value"]), 16, 10).cast("bigint")
+    # The header holds the log position as decimal text.
+    seq = F.try_element_at(seq_header, F.lit(1))["value"].cast("string").try_cast("bigint")
     return df.select(F.coalesce(seq, F.col("offset")).alias("seq"), "topic", "partition",
                      "offset", "key", "value", F.col("timestamp").alias("ts"))
 
