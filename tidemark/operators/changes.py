@@ -16,9 +16,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.envelope import (
-    changed_fields, parse_envelope, parsed_once, quarantine_reason, typed_image)
+    CORRUPT, OPS, changed_fields, parse_envelope, parsed_once, quarantine_reason, typed_image)
 from tidemark.functions.text import utf8_text
 from tidemark.sources.captured import CapturedTable
 from tidemark.sources.tables import spread
@@ -94,6 +95,52 @@ def changes(records: DataFrame, table: CapturedTable | None = None,
     return out
 
 
+def _wire_type(dtype: T.DataType) -> str:
+    # Dates travel as epoch day numbers.
+    return "int" if isinstance(dtype, T.DateType) else dtype.simpleString()
+
+
+def typed_table_changes(records: DataFrame, table: CapturedTable, distinct: bool = True,
+                        extra: Iterable[str] = ()) -> DataFrame:
+    """Changes of one table with ``before``/``after`` parsed straight into
+    the table's typed struct.
+
+    For jobs that do not need the list of changed fields (mirrors, period
+    averages) this skips the variant map: JSON numbers go directly into
+    exact decimals and integers, which is cheaper per record and yields a
+    smaller generated plan.  A value that does not fit its column becomes
+    null.  Output columns match :func:`changes` followed by
+    :func:`typed_changes`.
+    """
+    extra = list(extra)
+    wire = ", ".join(f"`{f.name}`: {_wire_type(f.dataType)}" for f in table.columns.fields)
+    ddl = (f"before struct<{wire}>, after struct<{wire}>, "
+           "source struct<connector:string,db:string,schema:string,`table`:string,ts_ms:bigint>, "
+           f"op string, {CORRUPT} string")
+    recs = records.where((F.col("topic") == table.topic) & F.col("value").isNotNull())
+    raw = recs.select("seq", "topic", "value", *extra)
+    raw = dedup_seq(raw) if distinct else spread(raw)
+    env = parsed_once(F.from_json(utf8_text("value"), ddl,
+                                  {"columnNameOfCorruptRecord": CORRUPT})).alias("env")
+    parsed = raw.select("seq", *extra, env).where(
+        F.col(f"env.{CORRUPT}").isNull() & F.col("env.op").isin(OPS)
+        & (F.col("env.source.table") == table.table))
+
+    def image(side):
+        img = F.col(f"env.{side}")
+        fields = []
+        for f in table.columns.fields:
+            v = img[f.name]
+            fields.append((F.date_from_unix_date(v) if isinstance(f.dataType, T.DateType) else v)
+                          .alias(f.name))
+        return F.when(img.isNotNull(), F.struct(*fields)).alias(side)
+
+    return parsed.select("seq", F.col("env.source.ts_ms").alias("mt"),
+                         F.col("env.source.db").alias("db"), F.col("env.source.schema").alias("sm"),
+                         F.col("env.source.table").alias("tb"), F.col("env.op").alias("op"),
+                         image("before"), image("after"), *extra)
+
+
 def dedup_seq(df: DataFrame) -> DataFrame:
     """Keep one row per ``seq``.
 

@@ -65,7 +65,7 @@ def typed_table_changes(spark: SparkSession, tables_dir: str, table: CapturedTab
     carries the same seq and image as its original, so it cannot change the
     result, and the dedup shuffle of the raw feed is saved.
     """
-    return ch.typed_changes(ch.changes(_records(spark, tables_dir), table, distinct=distinct), table)
+    return ch.typed_table_changes(_records(spark, tables_dir), table, distinct=distinct)
 
 
 def quote_mirror(spark: SparkSession, tables_dir: str) -> DataFrame:

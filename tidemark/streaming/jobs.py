@@ -122,7 +122,7 @@ def apply_quote_batch(batch: DataFrame, batch_id: int, state_root: str, target_r
         return
     batch = batch.persist()
     try:
-        typed = ch.typed_changes(ch.changes(batch, FUND_QUOTE), FUND_QUOTE)
+        typed = ch.typed_table_changes(batch, FUND_QUOTE)
         if changes_out:
             (ch.changes(batch, FUND_QUOTE).select(publish_value().alias("value"))
              .write.mode("overwrite").text(f"{changes_out}/batch={batch_id}"))

@@ -63,7 +63,7 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, table: CapturedTable
     state = mirror_table(spark, root, table, n_buckets)
     if state.manifest()["batch_id"] >= batch_id:
         return
-    typed = ch.typed_changes(ch.changes(batch, table), table).persist()
+    typed = ch.typed_table_changes(batch, table).persist()
     try:
         t_seq = typed.where(F.col("op") == "t").agg(F.max("seq")).first()[0] if truncates else None
         ev = mirror.keyed_events(typed, table, ops=ops).where(F.col("k").isNotNull())
