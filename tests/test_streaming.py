@@ -139,3 +139,33 @@ def test_run_with_restarts_gives_up_after_three():
     with pytest.raises(RuntimeError):
         run_with_restarts(start, sleep=lambda s: None)
     assert len(calls) == 4
+
+
+def test_live_period_averages_recover_after_a_failed_commit(spark, tmp_dir, monkeypatch):
+    """The job dies after committing the period sums of a batch but before
+    committing the quote copy; a restart must neither lose nor repeat it."""
+    snap = spark.createDataFrame([(1, "A", dt.date(2020, 12, 30), 2.0)],
+                                 "quote_id long, fund_code string, quote_date date, net_value double",
+                                 ).withColumn("net_value", F.col("net_value").cast("decimal(18,4)"))
+    feed = f"{tmp_dir}/feed"
+    os.makedirs(feed)
+    for i, b in enumerate(BATCHES):
+        _write_batch(spark, feed, i, b)
+    original = VersionedTable.upsert
+    failed = []
+
+    def failing_upsert(self, updates, batch_id, merge=None):
+        if self.root.endswith("/quotes") and batch_id == 1 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("executor lost")   # made up for the test
+        return original(self, updates, batch_id, merge)
+
+    monkeypatch.setattr(VersionedTable, "upsert", failing_upsert)
+    target, ck = f"{tmp_dir}/target", f"{tmp_dir}/ck"
+    run_with_restarts(lambda: jobs.live_period_averages(spark, _stream(spark, feed), snap, target, ck),
+                      sleep=lambda s: None)
+    assert failed == [1]
+    got = _periods(jobs.read_averages(spark, target))
+    exp = _periods(_batch_result(spark, feed, snap))
+    assert got.keys() == exp.keys()
+    assert all((got[k] is None and exp[k] is None) or abs(got[k] - exp[k]) < 1e-9 for k in exp)
