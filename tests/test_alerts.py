@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tests import reference as ref
+from tests import sequential as ref
 from tidemark.operators import alerts as al
 from tidemark.operators import changes as ch
 from tidemark.plans import alerting
@@ -82,7 +82,7 @@ def _brute_alerts(tables_dir, ops):
     return out
 
 
-def test_alerts_match_reference(spark, tables_dir):
+def test_alerts_match_sequential_replay(spark, tables_dir):
     got = {(r.seq, r.rule_id) for r in alerting.change_alerts(spark, tables_dir).collect()}
     assert got == _brute_alerts(tables_dir, ("c", "u"))
     ins = {(r.seq, r.rule_id) for r in alerting.alert_on_insert(spark, tables_dir).collect()}

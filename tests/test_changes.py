@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tests import reference as ref
+from tests import sequential as ref
 from tidemark.operators import changes as ch
 from tidemark.plans import changefeed
 from tidemark.sources.captured import FUND_INFO
@@ -76,7 +76,7 @@ def test_type_row_images_declared_schema(spark):
     assert chg[0].before is None
 
 
-def test_changed_fields_job_matches_reference(spark, tables_dir):
+def test_changed_fields_job_matches_sequential_replay(spark, tables_dir):
     exp = {e["seq"]: (changed(e) if e["op"] == "u" else None) for e in ref.envelopes(tables_dir)
            for changed in [lambda e: ref.changed(e["before"], e["after"])]}
     got = {r.seq: r.diff_field for r in changefeed.changed_fields_job(spark, tables_dir).collect()}
@@ -90,7 +90,7 @@ def test_dedup_counts_copies(spark, odd_dir):
     assert d.count() == d.select("seq").distinct().count()
 
 
-def test_volume_counts_match_reference(spark, tables_dir):
+def test_volume_counts_match_sequential_replay(spark, tables_dir):
     envs = ref.envelopes(tables_dir)
     got = changefeed.change_volume_hourly(spark, tables_dir).agg(F.sum("changes")).first()[0]
     assert got == len(envs)

@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests import reference as ref
+from tests import sequential as ref
 from tidemark.operators import changes as ch
 from tidemark.operators import mirror, periods
 from tidemark.sources.captured import FUND_QUOTE

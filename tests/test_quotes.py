@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests import reference as ref
+from tests import sequential as ref
 from tests.compare import assert_same_rows, duckdb_frame
 from tidemark.operators import changes as ch
 from tidemark.operators import mirror, periods
@@ -37,7 +37,7 @@ def _periods(df):
     return {(r.fund_code, r.date, r.interval_type): r.net_value for r in df.collect()}
 
 
-def test_live_averages_match_reference(spark, tables_dir):
+def test_live_averages_match_sequential_replay(spark, tables_dir):
     got = _periods(quotes.live_fund_period_averages_batch(spark, tables_dir))
     exp = ref.live_averages(tables_dir)
     assert got.keys() == exp.keys()
@@ -179,7 +179,7 @@ def test_quantiles_rank_bound(spark, tables_dir):
             assert ranks and min(abs(x - target) for x in ranks) <= max(1, 0.01 * n)
 
 
-def test_recompute_periods_matches_reference(spark, tables_dir):
+def test_recompute_periods_matches_sequential_replay(spark, tables_dir):
     q = __import__("pandas").read_parquet(f"{tables_dir}/fund_quote.parquet")
     snap = {int(r.quote_id): (r.fund_code, r.quote_date, r.net_value) for r in q.itertuples(index=False)}
     exp = ref.live_averages_from(snap, ref.envelopes(tables_dir, "fund_quote"),
@@ -189,7 +189,7 @@ def test_recompute_periods_matches_reference(spark, tables_dir):
     assert all(_close(got[k], exp[k]) for k in exp)
 
 
-def test_version_history_matches_reference(spark, tables_dir):
+def test_version_history_matches_sequential_replay(spark, tables_dir):
     got = {(r.quote_id, r.version, r.fund_code, r.quote_date,
             None if r.net_value is None else Decimal(str(r.net_value)), r.valid_from_ms, r.valid_to_ms)
            for r in quotes.quote_version_history(spark, tables_dir).collect()}
