@@ -35,3 +35,9 @@ def test_distinct_records_append_twice(spark, tables_dir, tmp_dir):
     outputs.append_distinct_records(spark, tables_dir, f"{tmp_dir}/d")
     back = spark.read.parquet(f"{tmp_dir}/d")
     assert_same_rows(back, changefeed.change_dedup(spark, tables_dir).toPandas())
+
+
+def test_command_line_runs_a_job(spark, tables_dir, tmp_dir):
+    from tidemark.__main__ import main
+    main(["quotes.yearly_average", tables_dir, f"{tmp_dir}/y"])
+    assert spark.read.parquet(f"{tmp_dir}/y").count() == quotes.yearly_average(spark, tables_dir).count()
