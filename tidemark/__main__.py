@@ -1,6 +1,6 @@
 """Run a named table job and write its result.
 
-    spark-submit -m tidemark quotes.period_averages /data/tables /data/out/averages
+    spark-submit --py-files tidemark.zip tidemark/__main__.py quotes.period_averages /data/tables /data/out/averages
     python -m tidemark text.word_count_top_k /data/tables /data/out/top --format json
 
 ``JOB`` is ``module.function`` under :mod:`tidemark.plans`; the function
