@@ -169,3 +169,30 @@ def test_live_period_averages_recover_after_a_failed_commit(spark, tmp_dir, monk
     exp = _periods(_batch_result(spark, feed, snap))
     assert got.keys() == exp.keys()
     assert all((got[k] is None and exp[k] is None) or abs(got[k] - exp[k]) < 1e-9 for k in exp)
+
+
+def test_feed_writers_stream_equals_batch(spark, tmp_dir):
+    """Tail, audit, publish and quarantine streams write what their batch
+    forms return over the same records."""
+    from tidemark.operators import changes as chg
+    from tidemark.sinks import audit
+    feed = f"{tmp_dir}/feed"
+    os.makedirs(feed)
+    for i, b in enumerate(BATCHES):
+        _write_batch(spark, feed, i, b)
+    recs = spark.read.schema(RECORD).parquet(f"{feed}/batch-*.parquet")
+    start = 2
+    jobs.change_tail_stream(spark, _stream(spark, feed), "fundb", start, f"{tmp_dir}/tail",
+                            f"{tmp_dir}/ck1").awaitTermination()
+    tail = {json.loads(r.value)["seq"] for r in spark.read.text(f"{tmp_dir}/tail").collect()}
+    assert tail == {r.seq for r in chg.changes(recs).where(F.col("mt") >= start).select("seq").collect()}
+    audit.stream_audit(chg.changes(_stream(spark, feed), distinct=False), f"{tmp_dir}/audit",
+                       f"{tmp_dir}/ck2").awaitTermination()
+    got = spark.read.parquet(f"{tmp_dir}/audit").select("seq").distinct().count()
+    assert got == chg.changes(recs).count()
+    audit.stream_publish(chg.changes(_stream(spark, feed), distinct=False, extra=["key"]),
+                         f"{tmp_dir}/ck3", path=f"{tmp_dir}/pub").awaitTermination()
+    pub = {r.seq for r in spark.read.json(f"{tmp_dir}/pub").select("seq").collect()}
+    assert pub == {r.seq for r in chg.changes(recs).collect()}
+    audit.stream_quarantine(_stream(spark, feed), f"{tmp_dir}/bad", f"{tmp_dir}/ck4").awaitTermination()
+    assert spark.read.parquet(f"{tmp_dir}/bad").count() == chg.quarantine(recs).count() == 0
