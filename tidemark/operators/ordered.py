@@ -23,13 +23,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-DEFAULT_BLOCK_WIDTH = 1 << 16
+DEFAULT_BLOCK_WIDTH = None      # derive from the data (see block_width_for)
+ROWS_PER_BLOCK = 1 << 16
+
+
+def block_width_for(df: DataFrame, col: str, rows_per_block: int = ROWS_PER_BLOCK) -> int:
+    """A block width giving about ``rows_per_block`` rows per block overall.
+
+    One small aggregate (min, max, count of a pruned column) sizes the
+    blocks from the data, so dense arrival numbers and sparse log positions
+    alike give blocks of bounded size -- and a hot key, which can hold at
+    most all rows of a block, never more than that per task.
+    """
+    r = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(col).alias("n")).first()
+    if r is None or r["n"] == 0 or r["lo"] is None:
+        return 1
+    span = int(r["hi"]) - int(r["lo"]) + 1
+    return max(1, -(-span * rows_per_block // int(r["n"])))
 
 _FUNCS = {"sum": F.sum, "count": F.count, "max": F.max}
 
 
 def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-         aggs: Mapping[str, tuple[str, Column]], block_width: int = DEFAULT_BLOCK_WIDTH,
+         aggs: Mapping[str, tuple[str, Column]], block_width: int | None = DEFAULT_BLOCK_WIDTH,
          inclusive: bool = True) -> DataFrame:
     """Add one column per entry of ``aggs`` (``name -> (kind, expr)``, kind
     ``sum``, ``count`` or ``max``): the aggregate of ``expr`` over the rows
@@ -37,10 +53,13 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     included when ``inclusive``.  Sums and counts of no rows are 0; a max of
     no rows is null.
 
-    The first ``order`` column must be integral; it defines the blocks.  Ties
-    on the full ``order`` are broken arbitrarily.
+    The first ``order`` column must be integral; it defines the blocks
+    (``block_width`` units each; by default sized from the data).  Ties on
+    the full ``order`` are broken arbitrarily.
     """
     keys, order = list(keys), list(order)
+    if block_width is None:
+        block_width = block_width_for(df, order[0])
     blk = "_blk"
     base = df.withColumn(blk, F.floor(F.col(order[0]) / F.lit(block_width)).cast("long"))
     for name, (_, expr) in aggs.items():
@@ -76,7 +95,7 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                   sums: Sequence[str] = (), block_width: int = DEFAULT_BLOCK_WIDTH,
+                   sums: Sequence[str] = (), block_width: int | None = DEFAULT_BLOCK_WIDTH,
                    rn: str = "rn") -> DataFrame:
     """Add ``rn`` (1-based position in the key, in ``order``) and, for each
     column ``c`` of ``sums``, ``c_total`` (running sum of non-null values,

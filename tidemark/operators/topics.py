@@ -19,7 +19,7 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.distinct()
 
 
-def number_records(records: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+def number_records(records: DataFrame, block_width: int | None = DEFAULT_BLOCK_WIDTH) -> DataFrame:
     """``topic, partition, offset, n``: zero-based number in offset order
     within the topic partition (gap-free even where offsets have gaps)."""
     recs = distinct_records(records.select(*RECORD_ID))

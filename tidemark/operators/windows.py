@@ -13,10 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from tidemark.operators.ordered import DEFAULT_BLOCK_WIDTH, running_totals, scan
+from tidemark.operators.ordered import DEFAULT_BLOCK_WIDTH, block_width_for, running_totals, scan
 
-# Time blocks for session detection: one hour of event time.
-SESSION_BLOCK_US = 3600 * 1_000_000
 
 
 def _n_sum(n: str = "n"):
@@ -34,7 +32,7 @@ def time_windows(events: DataFrame, key: str, ts: str, size: str, slide: str | N
 
 
 def sessions(events: DataFrame, key: str, ts: str, gap_seconds: int, n: str = "n",
-             block_us: int = SESSION_BLOCK_US) -> DataFrame:
+             block_us: int | None = None) -> DataFrame:
     """Event-time sessions per key: a row more than ``gap`` after the previous
     row of its key (in time order) starts a new session; exactly ``gap``
     apart stays in the same one.  ``key, session_start, session_end, n_sum,
@@ -46,6 +44,8 @@ def sessions(events: DataFrame, key: str, ts: str, gap_seconds: int, n: str = "n
     """
     gap_us = gap_seconds * 1_000_000
     e = events.withColumn("_t", F.unix_micros(ts))
+    if block_us is None:
+        block_us = block_width_for(e, "_t")
     e = scan(e, [key], ["_t"], {"_prev": ("max", F.col("_t"))},
              block_width=block_us, inclusive=False)
     starts = F.col("_prev").isNull() | ((F.col("_t") - F.col("_prev")) > gap_us)
@@ -59,7 +59,7 @@ def sessions(events: DataFrame, key: str, ts: str, gap_seconds: int, n: str = "n
 
 
 def count_windows(events: DataFrame, key: str, size: int, seq: str = "seq", n: str = "n",
-                  block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+                  block_width: int | None = DEFAULT_BLOCK_WIDTH) -> DataFrame:
     """Complete runs of ``size`` consecutive events per key in ``seq`` order:
     ``key, chunk, first_seq, last_seq, n_sum``.  A short last run waits."""
     e = running_totals(events, [key], [seq], block_width=block_width)
@@ -72,7 +72,7 @@ def count_windows(events: DataFrame, key: str, size: int, seq: str = "seq", n: s
 
 def sliding_count_windows(events: DataFrame, key: str, size: int, slide: int,
                           seq: str = "seq", n: str = "n",
-                          block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+                          block_width: int | None = DEFAULT_BLOCK_WIDTH) -> DataFrame:
     """At every ``slide``-th event of a key, the last ``size`` events:
     ``key, seq, events, n_sum``.
 
@@ -106,11 +106,13 @@ def count_or_timeout(events: DataFrame, key: str, ts: str, size: str, max_count:
 
 
 def late_rows(events: DataFrame, ts: str, delay_us: int, seq: str = "seq",
-              block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+              block_width: int | None = DEFAULT_BLOCK_WIDTH) -> DataFrame:
     """Flag rows behind an event-time watermark: the watermark at a row is
     the greatest ``ts`` among rows with a smaller ``seq``, minus the delay.
     A global running max, computed with the block-split scan (one key)."""
     e = events.withColumn("_all", F.lit(0)).withColumn("_t", F.unix_micros(ts))
+    if block_width is None:
+        block_width = block_width_for(e, seq)
     e = scan(e, ["_all"], [seq], {"_wm": ("max", F.col("_t"))},
              block_width=block_width, inclusive=False)
     return e.withColumn("late", F.coalesce(F.col("_t") < F.col("_wm") - F.lit(delay_us),

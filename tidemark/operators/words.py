@@ -49,7 +49,7 @@ def top_k_per_group(counts: DataFrame, group: str, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select(group, "rank", "word", "count")
 
 
-def running_word_count(toks: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+def running_word_count(toks: DataFrame, block_width: int | None = DEFAULT_BLOCK_WIDTH) -> DataFrame:
     """``seq, pos, word, count``: occurrences of the word so far, ordered by
     ``(seq, pos)``."""
     out = running_totals(toks, ["word"], ["seq", "pos"], block_width=block_width, rn="count")

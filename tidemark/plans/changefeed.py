@@ -12,6 +12,7 @@ from tidemark.functions.dates import utc_day, utc_hour
 from tidemark.functions.envelope import changed_fields, image_text, typed_image
 from tidemark.operators import changes as ch
 from tidemark.operators import topics
+from tidemark.operators.ordered import block_width_for
 from tidemark.sinks import audit
 from tidemark.sources.captured import FUND_INFO, FUND_QUOTE
 from tidemark.sources.tables import read_table
@@ -35,7 +36,8 @@ def topic_decode(spark: SparkSession, tables_dir: str, with_offset: bool = True)
 
 def number_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zero-based running number of each record in its topic partition."""
-    return topics.number_records(_records(spark, tables_dir))
+    recs = _records(spark, tables_dir)
+    return topics.number_records(recs, block_width=block_width_for(recs, "offset"))
 
 
 def checkpointed_topic_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +45,8 @@ def checkpointed_topic_ingest(spark: SparkSession, tables_dir: str) -> DataFrame
     in its partition, with its decoded text."""
     recs = topics.distinct_records(_records(spark, tables_dir)
                                    .select("topic", "partition", "offset", "value"))
-    numbered = topics.number_records(recs)
+    numbered = topics.number_records(recs, block_width=block_width_for(
+        _records(spark, tables_dir), "offset"))
     text = ch.decode_records(recs, with_offset=True)
     return (numbered.join(text, topics.RECORD_ID)
             .select("topic", "partition", "offset", "n", "text"))

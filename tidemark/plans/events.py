@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import hour_of
 from tidemark.operators import windows as win
-from tidemark.operators.ordered import running_totals
+from tidemark.operators.ordered import block_width_for, running_totals
 from tidemark.sources.tables import read_table
 
 # Reference SQL over the deduplicated events (DuckDB dialect).
@@ -89,6 +89,15 @@ def distinct_events(spark: SparkSession, tables_dir: str, cols=("seq", "key", "t
     return read_table(spark, tables_dir, "keyed_events").select(*cols).distinct()
 
 
+def _width(spark, tables_dir, col="seq"):
+    """Block width for ordered scans, sized from the raw table (one pruned
+    column), so the deduplicated input is not computed twice."""
+    raw = read_table(spark, tables_dir, "keyed_events")
+    if col == "ts":
+        return block_width_for(raw.select(F.unix_micros("ts").alias("_t")), "_t")
+    return block_width_for(raw, col)
+
+
 def tumbling_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum of amounts per device and 5-second event-time window."""
     e = distinct_events(spark, tables_dir)
@@ -111,18 +120,20 @@ def sliding_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sums per device over sessions closed by 5 seconds of silence."""
-    return win.sessions(distinct_events(spark, tables_dir), "key", "ts", 5)
+    return win.sessions(distinct_events(spark, tables_dir), "key", "ts", 5,
+                        block_us=_width(spark, tables_dir, "ts"))
 
 
 def count_window_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sums per device over complete runs of 10 events in arrival order."""
-    return win.count_windows(distinct_events(spark, tables_dir, ("seq", "key", "n")), "key", 10)
+    return win.count_windows(distinct_events(spark, tables_dir, ("seq", "key", "n")), "key", 10,
+                             block_width=_width(spark, tables_dir))
 
 
 def sliding_count_window_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """At every 2nd event of a device, the sum of its last 10 events."""
     return win.sliding_count_windows(distinct_events(spark, tables_dir, ("seq", "key", "n")),
-                                     "key", 10, 2)
+                                     "key", 10, 2, block_width=_width(spark, tables_dir))
 
 
 def count_or_timeout_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +144,7 @@ def count_or_timeout_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running event count and amount total per device, in arrival order."""
     e = running_totals(distinct_events(spark, tables_dir, ("seq", "key", "n")), ["key"], ["seq"],
-                       sums=["n"])
+                       sums=["n"], block_width=_width(spark, tables_dir))
     return e.select("seq", "key", F.col("rn").alias("events"),
                     F.col("n_total").cast("long").alias("n_total"))
 
@@ -150,7 +161,7 @@ def device_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_events_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events per arrival hour that fall behind a 10-minute watermark."""
     e = distinct_events(spark, tables_dir, cols=("seq", "ts", "recv_ts"))
-    e = win.late_rows(e, "ts", 10 * 60 * 1_000_000)
+    e = win.late_rows(e, "ts", 10 * 60 * 1_000_000, block_width=_width(spark, tables_dir))
     delay = F.floor((F.unix_micros("recv_ts") - F.unix_micros("ts")) / 1000).cast("long")
     return (e.groupBy(hour_of("recv_ts").alias("hour"))
             .agg(F.count(F.lit(1)).alias("events"),

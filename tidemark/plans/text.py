@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import hour_of
 from tidemark.operators import words as W
+from tidemark.operators.ordered import block_width_for
 from tidemark.sources.tables import read_table
 
 # Reference SQL for the tokenizer and word counts (DuckDB dialect).
@@ -85,7 +86,8 @@ def word_window_top_k(spark: SparkSession, tables_dir: str, k: int = 3) -> DataF
 
 def running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each word's total so far after every occurrence, in arrival order."""
-    return W.running_word_count(_tokens(spark, tables_dir))
+    width = block_width_for(_lines(spark, tables_dir), "seq")
+    return W.running_word_count(_tokens(spark, tables_dir), block_width=width)
 
 
 def word_window_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
