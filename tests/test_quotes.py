@@ -209,3 +209,12 @@ def test_fund_code_variants(spark, odd_dir):
     exp = {(k, c, int(counts[c])) for k, cs in folded.items() if len(cs) > 1 for c in cs}
     got = {(r.folded, r.fund_code, r.quotes) for r in quotes.fund_code_variants(spark, odd_dir).collect()}
     assert got == exp
+
+
+def test_two_ways_of_averaging_wanted_periods_agree(spark, odd_dir):
+    rep = mirror.replay(quotes._quote_events(spark, odd_dir, distinct=False))
+    current = mirror.current_rows(rep, FUND_QUOTE)
+    dirty = periods.dirty_periods(periods.touched_keys(rep))
+    a = _periods(periods.recompute_periods(current, dirty))
+    b = _periods(periods.averages_of_periods(current, dirty))
+    assert a.keys() == b.keys() and all(_close(a[k], b[k]) for k in a)

@@ -132,6 +132,28 @@ def recompute_periods(quotes: DataFrame, dirty: DataFrame) -> DataFrame:
     return dirty.join(agg, keys, "left").select(*PERIOD_COLUMNS)
 
 
+def averages_of_periods(quotes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Averages of the ``wanted`` periods (``fund_code, date, interval_type``)
+    in one aggregation: quotes expanded to their periods and marker rows for
+    the wanted periods are unioned and grouped once; groups without a marker
+    are dropped, and a wanted period without quotes keeps its row with NULL.
+
+    Suited to a wanted set that covers most periods: there is no join, and
+    the quotes are pre-aggregated on the map side.  For a small wanted set,
+    :func:`recompute_periods` reads only the quotes of those periods.
+    """
+    keys = ["fund_code", "date", "interval_type"]
+    p = F.explode(period_starts("quote_date")).alias("p")
+    vals = (quotes.select("fund_code", "net_value", p)
+            .select("fund_code", "p.date", "p.interval_type", "net_value",
+                    F.lit(False).alias("_wanted")))
+    marks = wanted.select(*keys, F.lit(None).cast(vals.schema["net_value"].dataType).alias("net_value"),
+                          F.lit(True).alias("_wanted"))
+    g = (vals.unionByName(marks).groupBy(*keys)
+         .agg(_mean("net_value"), F.max("_wanted").alias("_w")))
+    return g.where(F.col("_w")).select(*PERIOD_COLUMNS)
+
+
 def upsert_averages(target: DataFrame, updates: DataFrame,
                     keys=("fund_code", "date", "interval_type"),
                     value_cols=("net_value",)) -> DataFrame:

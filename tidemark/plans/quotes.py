@@ -222,7 +222,9 @@ def live_fund_period_averages_batch(spark: SparkSession, tables_dir: str) -> Dat
     rep = mirror.replay(_quote_events(spark, tables_dir, distinct=False))
     current = mirror.current_rows(rep, FUND_QUOTE)
     dirty = periods.dirty_periods(periods.touched_keys(rep, reads=True, snapshot=True))
-    return periods.recompute_periods(current, dirty)
+    # Every snapshot period is touched, so the wanted set is nearly all
+    # periods: one aggregation with marker rows beats a semi-join and a join.
+    return periods.averages_of_periods(current, dirty)
 
 
 def approx_net_value_quantiles(spark: SparkSession, tables_dir: str,
