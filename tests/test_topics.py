@@ -52,3 +52,12 @@ def test_partition_summary(spark, odd_dir):
 
 def test_topic_decode_keeps_copies(spark, odd_dir):
     assert changefeed.topic_decode(spark, odd_dir).count() == len(_log(odd_dir))
+
+
+def test_topic_views_match_sql(spark, tables_dir, odd_dir):
+    from tests.compare import assert_same_rows, duckdb_frame
+    for d in (tables_dir, odd_dir):
+        for job, sql in [(changefeed.topic_partition_summary, changefeed.TOPIC_PARTITION_SUMMARY_SQL),
+                         (changefeed.change_dedup, changefeed.CHANGE_DEDUP_SQL),
+                         (changefeed.number_records, changefeed.NUMBER_RECORDS_SQL)]:
+            assert_same_rows(job(spark, d), duckdb_frame(d, sql))

@@ -19,6 +19,26 @@ from tidemark.sources.tables import read_table
 
 CHANGE_LOG = "change_log"
 
+# Reference SQL for the topic views (DuckDB dialect).
+TOPIC_PARTITION_SUMMARY_SQL = """
+SELECT topic, "partition", count(DISTINCT "offset") AS records, count(*) AS "rows",
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS gaps,
+       count(DISTINCT CASE WHEN value IS NULL THEN "offset" END) AS tombstones,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM change_log GROUP BY topic, "partition"
+"""
+CHANGE_DEDUP_SQL = """
+SELECT seq, any_value(topic) AS topic, any_value("partition") AS "partition",
+       any_value("offset") AS "offset", any_value(ts) AS ts, count(*) AS copies
+FROM change_log GROUP BY seq
+"""
+NUMBER_RECORDS_SQL = """
+SELECT topic, "partition", "offset",
+       row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") - 1 AS n
+FROM (SELECT DISTINCT topic, "partition", "offset" FROM change_log)
+"""
+
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, CHANGE_LOG)
