@@ -218,3 +218,8 @@ def test_two_ways_of_averaging_wanted_periods_agree(spark, odd_dir):
     a = _periods(periods.recompute_periods(current, dirty))
     b = _periods(periods.averages_of_periods(current, dirty))
     assert a.keys() == b.keys() and all(_close(a[k], b[k]) for k in a)
+
+
+def test_fund_code_variants_match_sql(spark, odd_dir):
+    assert_same_rows(quotes.fund_code_variants(spark, odd_dir),
+                     duckdb_frame(odd_dir, quotes.FUND_CODE_VARIANTS_SQL))

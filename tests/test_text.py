@@ -87,3 +87,8 @@ def test_hourly_distinct_within_bound(spark, tables_dir):
     assert len(m) == len(exact) == len(est)
     assert (m.tokens_x == m.tokens_y).all()
     assert ((m.distinct_words - m.d).abs() <= 0.05 * m.d).all()
+
+
+def test_heavy_hitters_match_sql(spark, tables_dir, odd_dir):
+    for d in (tables_dir, odd_dir):
+        assert_same_rows(text.heavy_hitter_words(spark, d), duckdb_frame(d, text.HEAVY_HITTER_WORDS_SQL))

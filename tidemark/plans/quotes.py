@@ -36,6 +36,13 @@ WEEKLY_AVERAGE_SQL = _period_sql(2, "week")
 MONTHLY_AVERAGE_SQL = _period_sql(3, "month")
 YEARLY_AVERAGE_SQL = _period_sql(4, "year")
 
+FUND_CODE_VARIANTS_SQL = """
+WITH c AS (SELECT fund_code, count(*) AS quotes, upper(trim(fund_code, ' ')) AS folded
+           FROM fund_quote GROUP BY fund_code),
+g AS (SELECT folded, count(*) AS spellings FROM c GROUP BY folded HAVING count(*) > 1)
+SELECT c.folded, c.fund_code, c.quotes, g.spellings FROM c JOIN g USING (folded)
+"""
+
 CALENDAR_BOUNDS_SQL = """
 SELECT quote_id, quote_date,
        CAST(date_trunc('week', quote_date) AS DATE) AS week_start,

@@ -39,6 +39,10 @@ SELECT seq, pos, word, count(*) OVER (PARTITION BY word ORDER BY seq, pos
                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count
 FROM ({TOKENS_SQL})
 """
+HEAVY_HITTER_WORDS_SQL = f"""
+SELECT word, CAST(count(*) AS DOUBLE) AS est_count FROM ({TOKENS_SQL}) GROUP BY word
+HAVING count(*) >= 0.001 * (SELECT count(*) FROM ({TOKENS_SQL}))
+"""
 WORD_COUNT_TOP_K_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
 FROM ({WORD_COUNT_SQL}) ORDER BY count DESC, word LIMIT 20
