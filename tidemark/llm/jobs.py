@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, quality, secrets
+from tidemark.llm import mixing, packing, quality, secrets, warc
 from tidemark.sources.tables import read_table
 
 
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as pieces of training sequences of 2,048 tokens.
+
+    The vocabulary file is looked for in the folder that ``TOKENIZER_DIR`` names.
+    """
+    return packing.pack(read_table(spark, tables_dir, "documents"),
+                        os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
 def host_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text counts of every document and whether it is kept by its own text and its host's record."""
     return quality.judge(read_table(spark, tables_dir, "documents")).select(
@@ -35,3 +46,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     mixed = mixing.mix(read_table(spark, tables_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target",
                         (F.col("copies") * F.col("size")).cast("long").alias("taken"), "copies")
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the archives of all pages hold, as read back from them."""
+    return warc.archive_round_trip(read_table(spark, tables_dir, "pages"))
