@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, packing, quality, secrets, warc
+from tidemark.llm import mixing, ngram_join, packing, quality, secrets, warc
 from tidemark.sources.tables import read_table
 
 
@@ -51,3 +51,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the archives of all pages hold, as read back from them."""
     return warc.archive_round_trip(read_table(spark, tables_dir, "pages"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nearly all their four-word shingles."""
+    return ngram_join.near_copies(read_table(spark, tables_dir, "documents"), size=4, percent=85)
