@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, ngram_join, packing, quality, secrets, warc
+from tidemark.llm import mixing, ngram_join, packing, pii, quality, secrets, warc
 from tidemark.sources.tables import read_table
 
 
@@ -56,3 +56,9 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nearly all their four-word shingles."""
     return ngram_join.near_copies(read_table(spark, tables_dir, "documents"), size=4, percent=85)
+
+
+def private_texts(spark: SparkSession, tables_dir: str, key: str = "documents") -> DataFrame:
+    """All documents with surrogates for personal data.  Give a secret ``key`` for texts that leave the house."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pii.replace_personal_data(docs, key)
