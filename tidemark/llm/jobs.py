@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, ngram_join, packing, pii, quality, secrets, warc
+from tidemark.llm import mixing, neighbours, ngram_join, packing, passages, pii, quality, secrets, warc
 from tidemark.sources.tables import read_table
 
 
@@ -62,3 +62,13 @@ def private_texts(spark: SparkSession, tables_dir: str, key: str = "documents")
     """All documents with surrogates for personal data.  Give a secret ``key`` for texts that leave the house."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return pii.replace_personal_data(docs, key)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one."""
+    return neighbours.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words and more that stand in several documents."""
+    return passages.repeated_passages(read_table(spark, tables_dir, "documents"))
