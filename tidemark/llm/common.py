@@ -31,3 +31,32 @@ def word_count(text: Column) -> Column:
 def unit_draw(*cols: Column) -> Column:
     """A reproducible number in [0, 1) drawn from the given values."""
     return F.pmod(F.xxhash64(*cols), F.lit(1 << 52)).cast("double") / float(1 << 52)
+
+
+#: Size of the filter that :func:`marked_rows` uses.  Its table has at most a 64th of so many rows.
+FILTER_BITS = 1 << 26
+
+
+def marked_rows(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """Add ``_maybe``: false for rows whose ``id_col`` is surely not among ``ids``.
+
+    The ids are noted in a bitmap of fixed size, which every task can hold.  So
+    the other rows, with their long texts, need not be shuffled to be told apart.
+    """
+    place = F.pmod(F.xxhash64(F.col(id_col)), F.lit(FILTER_BITS))
+    word, bit = F.floor(place / 64), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    noted = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return (rows.withColumn("_word", word).join(F.broadcast(noted), "_word", "left")
+            .withColumn("_maybe", F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))).drop("_word", "_bits"))
+
+
+def rows_with(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """Inner join of ``rows`` with the much fewer ``ids``."""
+    return marked_rows(rows, ids, id_col).where("_maybe").drop("_maybe").join(ids, id_col)
+
+
+def rows_without(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """The ``rows`` whose ``id_col`` is not among the much fewer ``ids``."""
+    marked = marked_rows(rows, ids, id_col)
+    return marked.where("not _maybe").drop("_maybe").unionByName(
+        marked.where("_maybe").drop("_maybe").join(ids, id_col, "left_anti"))

@@ -28,13 +28,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import materialize
+from tidemark.llm.common import materialize, rows_with
 from tidemark.llm.components import connected_components
 from tidemark.llm.shingles import mixed, shingle_set
 
+#: Shingles are tested for being very common on about this many sets; they are if so many of those hold them.
+COMMON_SAMPLE, COMMON_SETS = 2_000, 5
 #: Sets are compared in blocks of at most about this many sets, or shingles in all.
 BLOCK_SETS = 500
 BLOCK_SHINGLES = 1_000_000
@@ -89,14 +91,15 @@ def subsets(shingles: np.ndarray, percent: int) -> tuple[list[int], list[int]]:
     return keys, sizes
 
 
-def _lists(parts: list, kind: pa.DataType) -> pa.ListArray:
+def _lists(parts: list) -> pa.ListArray:
     ends = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
     values = np.concatenate([np.asarray(p, np.int64) for p in parts]) if parts else np.zeros(0, np.int64)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values).cast(kind))
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
 
 
-def _signed(x: np.ndarray) -> np.ndarray:
-    return x.view(np.int64)
+def _short(x: np.ndarray) -> np.ndarray:
+    """Shingles as numbers of 40 bits, for lists in which a mix-up only costs a comparison."""
+    return (x >> np.uint64(24)).view(np.int64)
 
 
 def _set_id(x: np.ndarray) -> bytes:
@@ -105,37 +108,43 @@ def _set_id(x: np.ndarray) -> bytes:
 
 
 def describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per row of ``docs`` (``doc_id``, ``text``): a number for the row, the set's id and size, the
-    prefix that it enters in the first round, and the subsets of a small set."""
+    """Per row of ``docs`` (``doc_id``, ``text``): a number for the row, the set's id and size, how
+    many shingles its long prefix has in common with that of any linked set, and the subsets of a small set."""
     small = boundary(percent)
-    large = -(-percent * (small + 1) // 100)  # from this size on, a set can be linked with a large one
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
-            ids, sizes, least, prefix, keys, counts = [], [], [], [], [], []
-            for text in batch.column(1):
-                x = shingle_set(text.as_py(), size)
-                n = len(x)
-                ids.append(_set_id(x))
-                sizes.append(n)
-                big = n >= large and n
-                prefix.append(_signed(x[:int(long_prefix(n, percent))]) if big else ())
-                least.append(least_common(n, percent) if big else 0)
-                found = subsets(x, percent) if 0 < n <= small else ((), ())
-                keys.append(found[0])
-                counts.append(found[1])
-            node = np.arange(row, row + len(ids))
-            row += len(ids)
+            sets = [shingle_set(text.as_py(), size) for text in batch.column(1)]
+            found = [subsets(x, percent) if 0 < len(x) <= small else ((), ()) for x in sets]
+            node = np.arange(row, row + len(sets))
+            row += len(sets)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(node), pa.array(ids, pa.binary()), pa.array(sizes, pa.int64()),
-                 pa.array(least, pa.int64()), _lists(prefix, pa.int64()), _lists(keys, pa.int64()),
-                 _lists(counts, pa.int64())],
-                ["doc_id", "node", "set_id", "n", "least", "prefix", "subsets", "sizes"])
+                [batch.column(0), pa.array(node), pa.array(map(_set_id, sets), pa.binary()),
+                 pa.array(map(len, sets), pa.int64()),
+                 pa.array([least_common(len(x), percent) if len(x) else 0 for x in sets], pa.int64()),
+                 _lists([keys for keys, _ in found]),
+                 _lists([sizes for _, sizes in found])],
+                ["doc_id", "node", "set_id", "n", "least", "subsets", "sizes"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInArrow(run, f"doc_id {kind}, node long, set_id binary, n long, least long, "
-                                "prefix array<long>, subsets array<long>, sizes array<long>")
+                                "subsets array<long>, sizes array<long>")
+
+
+def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``set_id`` of every set that can be linked with a large one, and the long ``prefix`` of its shingles."""
+    large = -(-percent * (boundary(percent) + 1) // 100)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [x for x in (shingle_set(text.as_py(), size) for text in batch.column(0)) if len(x) >= large]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(map(_set_id, sets), pa.binary()),
+                 _lists([_short(x[:int(long_prefix(len(x), percent))]) for x in sets])],
+                ["set_id", "prefix"])
+
+    return docs.select("text").mapInArrow(run, "set_id binary, prefix array<long>")
 
 
 def small_links(sets: DataFrame, percent: int) -> DataFrame:
@@ -153,17 +162,39 @@ def small_links(sets: DataFrame, percent: int) -> DataFrame:
     ).select(F.col("node").alias("a"), F.col("first.node").alias("b"))
 
 
-def likely_members(sets: DataFrame) -> DataFrame:
-    """Large sets whose prefix shares enough shingles with those of other sets."""
-    entries = sets.select("node", "least", F.explode("prefix").alias("key"))
-    shared = entries.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
-    return (entries.join(shared, "key").groupBy("node").agg(F.count("*").alias("common"), F.first("least").alias("least"))
-            .where("common >= least").select("node"))
+def shared_entries(entries: DataFrame, common: DataFrame) -> DataFrame:
+    """The ``entries`` (``node``, ``key``) whose key several nodes have, with the number of ``sets`` that have it.
+
+    Keys that are very ``common`` are shared for certain.  They are dealt out at
+    random and get the largest number, so that no task must hold all rows of one.
+    There are at most :data:`COMMON_SAMPLE` / :data:`COMMON_SETS` sets' worth of them.
+    """
+    salted = entries.join(F.broadcast(common.select("key", F.lit(True).alias("often"))), "key", "left").withColumn(
+        "salt", F.when(F.col("often"), F.pmod(F.xxhash64("node"), F.lit(4096))).otherwise(-1))
+    sets = F.count("*").over(Window.partitionBy("key", "salt"))
+    return (salted.withColumn("sets", F.when(F.col("salt") >= 0, F.lit((1 << 62))).otherwise(sets))
+            .where("sets > 1").select("node", "key", "sets"))
+
+
+def common_keys(entries: DataFrame) -> DataFrame:
+    """Keys that occur repeatedly among the entries of a sample of sets."""
+    return materialize(entries.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= COMMON_SETS).select("key"))
+
+
+def likely_members(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+    """Nodes of the sets whose prefix shares enough shingles with those of other sets."""
+    step = max(1, sets.count() // COMMON_SAMPLE)
+    sample = prefixes(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0), size, percent)
+    common = common_keys(sample.dropDuplicates(["set_id"]).select(F.explode("prefix").alias("key")))
+    prefix = prefixes(docs, size, percent).groupBy("set_id").agg(F.min("prefix").alias("prefix"))
+    entries = prefix.join(sets.select("set_id", "node"), "set_id").select("node", F.explode("prefix").alias("key"))
+    shared = shared_entries(entries, common).groupBy("node").agg(F.count("*").alias("common"))
+    return shared.join(sets.select("node", "least"), "node").where("common >= least").select("node")
 
 
 def full_sets(docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
     """``node``, ``n`` and all ``shingles`` of the ``members`` (``doc_id``, ``set_id``, ``node``)."""
-    texts = docs.join(members, "doc_id").select("text", "node", "set_id")
+    texts = rows_with(docs, members, "doc_id").select("text", "node", "set_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,20 +203,22 @@ def full_sets(docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
                 x = shingle_set(text.as_py(), size)
                 if _set_id(x) == set_id.as_py():  # else another row with the same document id
                     nodes.append(node.as_py())
-                    sets.append(_signed(x))
+                    sets.append(x.view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes, pa.int64()), pa.array([len(x) for x in sets], pa.int64()), _lists(sets, pa.int64())],
+                [pa.array(nodes, pa.int64()), pa.array(map(len, sets), pa.int64()), _lists(sets)],
                 ["node", "n", "shingles"])
 
-    return texts.mapInArrow(run, "node long, n long, shingles array<long>").dropDuplicates(["node"])
+    return texts.mapInArrow(run, "node long, n long, shingles array<long>")
 
 
 def meetings(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (``a``, ``b``) that connect all sets which meet in an inverted list of a rare shingle."""
-    entries = sets.select("node", "n", F.explode("shingles").alias("key"))
-    shared = entries.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
-    common = entries.join(shared, "key").groupBy("node", "n").agg(
-        F.array_sort(F.collect_list(F.struct("sets", "key"))).alias("common"))
+    entries = sets.select("node", F.explode("shingles").alias("key")).withColumn("key", F.shiftrightunsigned("key", 24))
+    sizes = materialize(sets.select("node", "n"))
+    step = max(1, sizes.count() // COMMON_SAMPLE)
+    common = common_keys(entries.where(F.pmod(F.xxhash64("node"), F.lit(step)) == 0))
+    common = shared_entries(entries, common).groupBy("node").agg(
+        F.array_sort(F.collect_list(F.struct("sets", "key"))).alias("common")).join(sizes, "node")
     # Shingles of one set alone come first in the order from rare to frequent and need no list.
     prefix = F.col("n") - F.ceil(percent * F.col("n") / 100) + 1 - (F.col("n") - F.size("common"))
     lists = common.where(prefix > 0).select(
@@ -256,9 +289,9 @@ def near_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     rows = materialize(describe(docs, size, percent))
     sets = materialize(rows.where("n > 0").groupBy("set_id").agg(
-        F.min(F.struct("doc_id", "node", "n", "least", "prefix", "subsets", "sizes")).alias("s"),
+        F.min(F.struct("doc_id", "node", "n", "least", "subsets", "sizes")).alias("s"),
         F.count("*").alias("copies")).select("set_id", "s.*", "copies"))
-    members = sets.join(likely_members(sets), "node").select("doc_id", "set_id", "node")
+    members = materialize(sets.join(likely_members(docs, sets, size, percent), "node").select("doc_id", "set_id", "node"))
     large = materialize(full_sets(docs, members, size))
     groups = connected_components(small_links(sets, percent).union(large_links(large, percent)))
     named = sets.join(groups, "node", "left").where("copies > 1 or root is not null").select(
