@@ -195,7 +195,8 @@ def replace_personal_data(docs: DataFrame, key: str, *, text_col: str = "text")
                 .withColumn("original", identity(F.col("kind"), F.col("mention"))))
     mentions = materialize(mentions)
     personal = (F.col("kind") != "card") | F.call_function("luhn_check", F.col("original"))
-    new = F.coalesce(render(F.col("kind"), F.col("mention"), F.col("surrogate"), key), "mention")
+    new = F.when(F.col("surrogate").isNull(), F.col("mention")).otherwise(
+        render(F.col("kind"), F.col("mention"), F.col("surrogate"), key))
     replaced = (mentions.join(surrogates(mentions.where(personal), key), ["kind", "original"], "left")
                 .withColumn("new", new).groupBy("_text")
                 .agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "new"))), lambda x: x["new"]).alias("_new"),

@@ -92,7 +92,8 @@ def find_secrets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
                   F.col("span.end").alias("end"), F.col("span.kind").alias("kind"), "owners", "repositories")))
                   .alias("judged")))
     known = F.col("judged")
-    none = F.slice(known, 1, 0)
+    none = F.array().cast(
+        "array<struct<start:int,kind_no:int,end:int,kind:string,owners:bigint,repositories:bigint>>")
     spans = F.filter(known, lambda s: s["kind"].isin(*BASE) | (s["owners"] < copied))
     return (found.join(judged, "row", "left").select(
         "doc_id",
