@@ -11,10 +11,9 @@ from tidemark.operators import alerts as al
 from tidemark.operators import changes as ch
 from tidemark.plans import alerting
 
-# The seven sample rules: counts > 60 on t1; math, chinese and total lower bounds on t2.
-RULES = [(1, "t1", "counts", "g", 60.0), (2, "t2", "math", "l", 60.0), (3, "t2", "math", "l", 40.0),
-         (4, "t2", "chinese", "l", 65.0), (5, "t2", "chinese", "l", 45.0),
-         (6, "t2", "total", "l", 200.0), (7, "t2", "total", "l", 150.0)]
+# Made-up rules on tanks and pumps: one upper bound, and two lower bounds on one field.
+RULES = [(11, "tank", "level", "g", 8.5), (12, "pump", "flow", "l", 3.0), (13, "pump", "flow", "l", 1.0),
+         (14, "pump", "pressure", "g", 120.0)]
 
 
 def _changes(spark, envs):
@@ -33,28 +32,29 @@ def _env(op, tb, before, after):
 
 
 @pytest.mark.parametrize("env, n", [
-    (_env("c", "t1", None, {"counts": 61}), 1),
-    (_env("c", "t1", None, {"counts": 60}), 0),
-    (_env("c", "t1", None, {"counts": "NaN"}), 0),
-    (_env("c", "t2", None, {"math": 35, "chinese": 50, "total": 210}), 3),
-    (_env("c", "t2", None, {"math": None}), 2),
-    (_env("u", "t1", {"counts": 70}, {"counts": 80}), 1),
-    (_env("u", "t1", {"counts": 70, "x": 1}, {"counts": 70, "x": 2}), 0),
-    (_env("r", "t1", None, {"counts": 99}), 0),
-    (_env("d", "t1", {"counts": 99}, None), 0),
-    (_env("c", "t9", None, {"counts": 99}), 0),
+    (_env("c", "tank", None, {"level": 8.75}), 1),
+    (_env("c", "tank", None, {"level": 8.5}), 0),
+    (_env("c", "tank", None, {"level": "NaN"}), 0),
+    (_env("c", "pump", None, {"flow": 0.5, "pressure": 130}), 3),
+    (_env("c", "pump", None, {"flow": 2, "pressure": 90}), 1),
+    (_env("c", "pump", None, {"flow": None}), 2),
+    (_env("u", "tank", {"level": 9}, {"level": 10}), 1),
+    (_env("u", "tank", {"level": 9, "name": "a"}, {"level": 9, "name": "b"}), 0),
+    (_env("r", "tank", None, {"level": 99}), 0),
+    (_env("d", "tank", {"level": 99}, None), 0),
+    (_env("c", "valve", None, {"level": 99}), 0),
 ])
 def test_alert_cases(spark, env, n):
     assert al.alerts(_changes(spark, [env]), _rules(spark)).count() == n
 
 
 def test_null_as_zero_off(spark):
-    c = _changes(spark, [_env("c", "t2", None, {"math": None})])
+    c = _changes(spark, [_env("c", "pump", None, {"flow": None})])
     assert al.alerts(c, _rules(spark), null_as_zero=False).count() == 0
 
 
 def test_rules_are_broadcast(spark):
-    plan = al.alerts(_changes(spark, [_env("c", "t1", None, {"counts": 61})]), _rules(spark))
+    plan = al.alerts(_changes(spark, [_env("c", "tank", None, {"level": 9})]), _rules(spark))
     assert "BroadcastHashJoin" in plan._jdf.queryExecution().executedPlan().toString()
 
 

@@ -99,7 +99,9 @@ def test_volume_counts_match_sequential_replay(spark, tables_dir):
 @pytest.mark.parametrize("job", [changefeed.change_audit_log, changefeed.change_tail,
                                  changefeed.change_publish, changefeed.normalize_changes])
 def test_feed_jobs_run_on_odd_rows(spark, odd_dir, job):
-    assert job(spark, odd_dir).count() >= 0
+    rows = job(spark, odd_dir)
+    seqs = [r.seq for r in rows.select("seq").collect()]
+    assert seqs and len(seqs) == len(set(seqs))
 
 
 def test_audit_images_parse_back(spark, tables_dir):

@@ -129,12 +129,13 @@ def test_flatten_matches_json_walk(spark, tables_dir):
 
 def test_flatten_fixture(spark):
     from tidemark.operators.flatten import flatten
-    doc = ('{"AAA": {"20240331": {"m1": 10, "m2": 20.5}, "20240630": {"m1": 30, "m2": 40}},'
-           ' "BBB": {"20240331": {"m1": null, "m3": 50}}, "CCC": {}, "DDD": null}')
+    doc = ('{"FD17": {"20210630": {"fee": 0.25}, "20210930": {"fee": null, "nav": "1.5"}}, "FD18": null,'
+           ' "FD19": {"20211231": {}}, "FD20": {"20211231": null, "20220330": {"units": 7}}}')
     df = spark.createDataFrame([(1, doc), (2, None)], "doc_id long, json string")
     rows = flatten(df, reports.REPORT_PATTERN).collect()
-    assert len(rows) == 6 and sum(r.value is None for r in rows) == 1
-    assert {r.code for r in rows} == {"AAA", "BBB"}
+    got = {(r.doc_id, r.code, r.date, r.item, None if r.value is None else float(r.value)) for r in rows}
+    assert len(rows) == 4 and got == {(1, "FD17", "20210630", "fee", 0.25), (1, "FD17", "20210930", "fee", None),
+                                      (1, "FD17", "20210930", "nav", 1.5), (1, "FD20", "20220330", "units", 7.0)}
 
 
 def test_latest_values(spark, tables_dir):

@@ -188,7 +188,7 @@ def test_feed_writers_stream_equals_batch(spark, tmp_dir):
     assert tail == {r.seq for r in chg.changes(recs).where(F.col("mt") >= start).select("seq").collect()}
     audit.stream_audit(chg.changes(_stream(spark, feed), distinct=False), f"{tmp_dir}/audit",
                        f"{tmp_dir}/ck2").awaitTermination()
-    got = spark.read.parquet(f"{tmp_dir}/audit").select("seq").distinct().count()
+    got = spark.read.parquet(f"{tmp_dir}/audit").count()
     assert got == chg.changes(recs).count()
     audit.stream_publish(chg.changes(_stream(spark, feed), distinct=False, extra=["key"]),
                          f"{tmp_dir}/ck3", path=f"{tmp_dir}/pub").awaitTermination()

@@ -122,8 +122,10 @@ def typed_table_changes(records: DataFrame, table: CapturedTable, distinct: bool
     raw = dedup_seq(raw) if distinct else spread(raw)
     env = parsed_once(F.from_json(utf8_text("value"), ddl,
                                   {"columnNameOfCorruptRecord": CORRUPT})).alias("env")
+    # A value that does not fit its column also marks the record; only text that is no JSON drops it.
+    usable = F.col(f"env.{CORRUPT}").isNull() | F.try_parse_json(F.col(f"env.{CORRUPT}")).isNotNull()
     parsed = raw.select("seq", *extra, env).where(
-        F.col(f"env.{CORRUPT}").isNull() & F.col("env.op").isin(OPS)
+        usable & F.col("env.op").isin(OPS)
         & (F.col("env.source.table") == table.table))
 
     def image(side):

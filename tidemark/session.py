@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,6 +15,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     The folder comes from ``spark.checkpoint.dir`` (session conf) or the
     SparkContext's checkpoint directory.  Jobs write lineage cuts and
     streaming state below it, so it must be on storage every executor sees.
+    Where neither is set, a session on a single machine gets a temporary one.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -20,6 +23,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return jdir.get().rstrip("/")
+    if re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        return checkpoint_root(spark)
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a shared folder "
         "(HDFS, S3, ...) before running jobs that cut lineage or keep state")
@@ -30,19 +36,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialize ``df`` in the shared checkpoint folder and cut its plan.
-
-    A reliable ``checkpoint()`` survives the loss of executors, unlike a
-    local checkpoint.  Used where a plan is reused by several later stages.
-    """
-    spark = df.sparkSession
-    root = checkpoint_root(spark)
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
-
-
 def hadoop_fs(spark: SparkSession, path: str):
     """Hadoop FileSystem and Path objects for ``path`` (any URI scheme)."""
     jvm = spark.sparkContext._jvm

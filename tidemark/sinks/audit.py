@@ -25,16 +25,32 @@ def audit_rows(chg: DataFrame) -> DataFrame:
 
 
 def append_audit(chg: DataFrame, path: str) -> None:
-    """Append audit rows to a parquet table partitioned by day."""
-    audit_rows(chg).write.mode("append").partitionBy("day").parquet(path)
+    """Append audit rows to a parquet table partitioned by day.
+
+    Changes that the table holds already are left out, so a repeated run
+    appends nothing twice.  Only the days of the new rows are looked through.
+    """
+    _append_new_rows(audit_rows(chg), path)
+
+
+def _append_new_rows(rows: DataFrame, path: str) -> None:
+    from tidemark.session import hadoop_fs
+
+    rows = rows.dropDuplicates(["seq"])
+    fs, p = hadoop_fs(rows.sparkSession, path)
+    if fs.exists(p):
+        days = [r[0] for r in rows.select("day").distinct().collect()]
+        held = rows.sparkSession.read.schema("seq long, day date").parquet(path).where(F.col("day").isin(days))
+        rows = rows.join(held.select("seq"), "seq", "left_anti")
+    rows.write.mode("append").partitionBy("day").parquet(path)
 
 
 def stream_audit(chg: DataFrame, path: str, checkpoint: str,
                  trigger: str | None = "availableNow") -> StreamingQuery:
-    """Append audit rows as changes arrive; the file sink commits each batch
-    once, so a replay after a restart appends nothing twice."""
-    w = (audit_rows(chg).writeStream.format("parquet").partitionBy("day")
-         .option("path", path).option("checkpointLocation", checkpoint))
+    """Append audit rows as changes arrive.  Neither a replay after a restart
+    nor a copy delivered later appends a row twice."""
+    w = (audit_rows(chg).writeStream.foreachBatch(lambda rows, _: _append_new_rows(rows, path))
+         .option("checkpointLocation", checkpoint))
     return apply_trigger(w, trigger).start()
 
 

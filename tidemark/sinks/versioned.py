@@ -2,11 +2,12 @@
 
 Plain parquet has no ``MERGE``.  This table keeps rows in ``n_buckets``
 buckets by a hash of a bucket column.  An upsert rewrites only the buckets
-holding touched keys, into a fresh version folder, then writes a manifest
-naming, for every bucket, the folder that holds its current rows, and
-publishes the manifest last by renaming a pointer file.  Readers follow the
-pointer, so they never see a half-written version, and no path that may be
-read is ever overwritten.
+holding touched keys, into a fresh version folder, then publishes a manifest
+naming, for every bucket, the folder that holds its current rows.  A manifest
+is written under another name and renamed to its own, final one, and readers
+use the newest.  So they never see a half-written version, a writer that stops
+at any step leaves the previous version readable, and no path that may be read
+is ever overwritten.
 
 Each manifest records the id of the micro-batch it applied; a replayed batch
 (same or lower id) is skipped, which makes ``foreachBatch`` writers
@@ -26,6 +27,8 @@ from pyspark.sql import types as T
 from tidemark.session import hadoop_fs
 
 BUCKET = "_bucket"
+#: Tasks that write each bucket, so that a large bucket is not bound to one.
+WRITERS = 4
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -49,14 +52,12 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def _publish(spark: SparkSession, path: str, text: str) -> None:
-    """Write ``text`` to ``path`` atomically (write a temp file, rename)."""
+    """Write the new file ``path`` atomically (write a temp file, rename)."""
     tmp = f"{path}.tmp"
     _write_text(spark, tmp, text)
     fs, p = hadoop_fs(spark, path)
     _, t = hadoop_fs(spark, tmp)
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(t, p):
+    if fs.exists(p) or not fs.rename(t, p):
         raise OSError(f"could not publish {path}")
 
 
@@ -74,13 +75,21 @@ class VersionedTable:
 
     # -- state ---------------------------------------------------------------
     def manifest(self) -> dict:
-        cur = _read_text(self.spark, f"{self.root}/_current")
-        if cur is None:
-            return {"version": 0, "batch_id": -1, "buckets": {}}
-        return json.loads(_read_text(self.spark, f"{self.root}/_manifests/{cur.strip()}.json"))
+        newest = self._newest()
+        if newest is None:
+            return {"version": 0, "batch_id": -1, "buckets": {}, "info": {}}
+        return json.loads(_read_text(self.spark, f"{self.root}/_manifests/{newest}"))
+
+    def _newest(self) -> str | None:
+        """Name of the newest complete manifest."""
+        fs, folder = hadoop_fs(self.spark, f"{self.root}/_manifests")
+        if not fs.exists(folder):
+            return None
+        names = (status.getPath().getName() for status in fs.listStatus(folder))
+        return max((n for n in names if n.endswith(".json")), default=None)
 
     def exists(self) -> bool:
-        return _read_text(self.spark, f"{self.root}/_current") is not None
+        return self._newest() is not None
 
     def _frame(self, folders: dict) -> DataFrame:
         paths = [f"{self.root}/{p}" for p in folders.values()]
@@ -121,7 +130,7 @@ class VersionedTable:
             version = m["version"] + 1
             folder = f"v-{version:08d}"
             (merged.withColumn(BUCKET, bucket_of(self.bucket_col, self.n_buckets))
-             .repartition(BUCKET)
+             .repartition(BUCKET, self._writer())
              .write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.root}/{folder}"))
         finally:
             new.unpersist()
@@ -140,14 +149,21 @@ class VersionedTable:
         return old.join(new.select(*self.keys), self.keys, "left_anti").select(*cols).unionByName(
             new.select(*cols))
 
-    def overwrite(self, rows: DataFrame, batch_id: int = -1) -> None:
-        """Replace the whole table (used to seed it from a snapshot)."""
-        m = {"version": 0, "batch_id": -1, "buckets": {}}
-        version = self.manifest()["version"] + 1
+    def _writer(self):
+        return F.pmod(F.xxhash64(*self.keys, F.lit(1)), F.lit(WRITERS))
+
+    def overwrite(self, rows: DataFrame, batch_id: int = -1, info: dict | None = None) -> None:
+        """Replace the whole table (used to seed it from a snapshot).
+
+        ``info`` is kept with the table: later manifests carry it on.
+        """
+        held = self.manifest()
+        m = {"version": 0, "batch_id": -1, "buckets": {}, "info": {**held.get("info", {}), **(info or {})}}
+        version = held["version"] + 1
         folder = f"v-{version:08d}"
         (rows.select(*[f.name for f in self.schema.fields])
          .withColumn(BUCKET, bucket_of(self.bucket_col, self.n_buckets))
-         .repartition(BUCKET)
+         .repartition(BUCKET, self._writer())
          .write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.root}/{folder}"))
         fs, p = hadoop_fs(self.spark, f"{self.root}/{folder}")
         written = {}
@@ -162,6 +178,5 @@ class VersionedTable:
         buckets = dict(m["buckets"])
         buckets.update(written)
         manifest = {"version": version, "batch_id": batch_id, "buckets": buckets,
-                    "schema": self.schema.json()}
-        _write_text(self.spark, f"{self.root}/_manifests/{version:08d}.json", json.dumps(manifest))
-        _publish(self.spark, f"{self.root}/_current", f"{version:08d}")
+                    "info": m.get("info", {}), "schema": self.schema.json()}
+        _publish(self.spark, f"{self.root}/_manifests/{version:08d}.json", json.dumps(manifest))

@@ -198,14 +198,14 @@ def live_alerts(spark: SparkSession, topic: DataFrame, rules: DataFrame, out_dir
                 checkpoint: str, trigger: str | None = "availableNow") -> StreamingQuery:
     """Alerts for every inserted or updated row beyond a rule, as JSON lines.
 
-    Stateless apart from dedup: the rule table is loaded once and joined
-    to each micro-batch (stream-static broadcast join).  The file sink's
-    commit log makes the output exactly-once across restarts.
+    The rule table is loaded once and joined to each micro-batch.  Copies of
+    a change are removed after matching, by change and rule, so the state
+    grows with the alerts only and no record is too late to raise one.  The
+    file sink's commit log makes the output exactly-once across restarts.
     """
-    records = topic.withWatermark("ts", DEDUP_WATERMARK).dropDuplicatesWithinWatermark(["seq"])
-    chg = ch.changes(records, distinct=False)
-    a = al.alerts(chg, rules).select("seq", "mt", "tb", "op", "rule_id", "field", "value",
-                                     "threshold")
+    a = al.alerts(ch.changes(topic, distinct=False), rules).select(
+        "seq", "mt", "tb", "op", "rule_id", "field", "value", "threshold")
+    a = a.dropDuplicates(["seq", "rule_id"])
     w = (a.select(F.to_json(F.struct("*")).alias("value")).writeStream.format("text")
          .option("path", out_dir).option("checkpointLocation", checkpoint))
     return apply_trigger(w, trigger).start()
@@ -295,7 +295,8 @@ def change_tail_stream(spark: SparkSession, topic: DataFrame, database: str, sta
     """Follow one database's changes from a commit time on, without a
     snapshot, writing each normalized change as one JSON line.  The topic is
     read from its earliest retained position on the first run and from the
-    checkpoint afterwards."""
+    checkpoint afterwards.  A change that is delivered again is written once;
+    for that, the state keeps the position of every change."""
     from tidemark.functions.envelope import changed_fields, image_text
     from tidemark.operators import changes as ch
     from tidemark.sinks.text import as_lines
@@ -307,7 +308,7 @@ def change_tail_stream(spark: SparkSession, topic: DataFrame, database: str, sta
     c = c.withColumn("diff_field", changed_fields("op", "before", "after"))
     rows = c.select("seq", "mt", "db", "sm", "tb", "op",
                     image_text("before").alias("before"), image_text("after").alias("after"),
-                    "diff_field")
+                    "diff_field").dropDuplicates(["seq"])
     w = (as_lines(rows).writeStream.format("text").option("path", out_dir)
          .option("checkpointLocation", checkpoint))
     return apply_trigger(w, trigger).start()

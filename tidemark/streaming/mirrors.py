@@ -5,7 +5,8 @@ the table's primary key.  Rows carry the ``seq`` of the change that wrote
 them (``_seq``) and deletes leave tombstones (``_deleted``), so a change is
 applied only if it is newer than what the copy holds: redelivered copies and
 replayed micro-batches change nothing.  Within a batch only the last change
-per key is applied.  A truncate turns every older row into a tombstone.
+per key is applied.  A truncate turns every older row into a tombstone; its ``seq``
+is kept with the table, and older changes that arrive later are ignored.
 """
 
 from __future__ import annotations
@@ -65,10 +66,14 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, table: CapturedTable
         return
     typed = ch.typed_table_changes(batch, table).persist()
     try:
+        # Changes from before a truncate may be delivered again after it.
+        past = state.manifest().get("info", {}).get("truncated_at")
         t_seq = typed.where(F.col("op") == "t").agg(F.max("seq")).first()[0] if truncates else None
+        if t_seq is not None and past is not None and t_seq <= past:
+            t_seq = None
         ev = mirror.keyed_events(typed, table, ops=ops).where(F.col("k").isNotNull())
-        if t_seq is not None:
-            ev = ev.where(F.col("seq") > t_seq)
+        if truncates and (t_seq is not None or past is not None):
+            ev = ev.where(F.col("seq") > (past if t_seq is None else t_seq))
         last = ev.groupBy("k").agg(F.max_by(F.struct("op", "image"), "seq").alias("l"),
                                    F.max("seq").alias("_seq"))
         new_rows = _rows(last, table)
@@ -80,7 +85,7 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, table: CapturedTable
         gone = old.select(*[F.col(f.name) for f in table.columns.fields],
                           F.greatest("_seq", F.lit(t_seq)).alias("_seq"),
                           (F.col("_deleted") | (F.col("_seq") < t_seq)).alias("_deleted"))
-        state.overwrite(latest_by_seq(gone, new_rows), batch_id)
+        state.overwrite(latest_by_seq(gone, new_rows), batch_id, {"truncated_at": t_seq})
     finally:
         typed.unpersist()
 
