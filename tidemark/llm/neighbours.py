@@ -22,7 +22,7 @@ from tidemark.llm.common import materialize
 #: Vectors that the partitions are learned from, at most.  All vectors are indexed.
 SAMPLE = 10_000
 #: Part of the true neighbours that the held-out vectors must find.
-RECALL = 0.93
+RECALL = 0.95
 #: Vectors per partition that the number of partitions aims at, and most partitions.
 PARTITION_ROWS = 600
 MOST_PARTITIONS = 256
@@ -146,7 +146,10 @@ def exact_scores(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def nearest_in_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` nearest ``rows`` of each query, other than itself, ties to the smaller id."""
+    """The ``k`` nearest ``rows`` of each query, other than itself, ties to the smaller id.
+
+    Rows below a query's ``bound``, the score of its ``k``-th nearest so far, are left out.
+    """
     names = ["query_id", "vec_id", "score"]
     if not len(queries) or not len(rows):
         return pd.DataFrame({n: [] for n in names}).astype({"query_id": "int64", "vec_id": "int64"})
@@ -158,6 +161,8 @@ def nearest_in_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.Da
         near = q @ base.T
         keep = min(k + 1, len(ids))  # one more, as the query may be among them
         last = np.partition(near, len(ids) - keep, axis=1)[:, len(ids) - keep]
+        last = np.maximum(last, part["bound"].fillna(-np.inf).to_numpy(np.float64))
+        last = np.maximum(last, np.finfo(np.float64).min)
         i, j = np.nonzero(near >= (last - 1e-9 * (1 + np.abs(last)))[:, None])
         i, j = i[own[i] != ids[j]], j[own[i] != ids[j]]
         found = pd.DataFrame({"query_id": own[i], "vec_id": ids[j], "score": exact_scores(q[i], base[j])})
@@ -203,12 +208,23 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, *, id_col: str = "ve
     blocks = indexed.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     placed = indexed.join(blocks, "part").select(
         "part", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).alias("block"), "vec_id", "vector")
-    asked = (rows.where("asked").select(F.col("vec_id").alias("query_id"), "vector").dropDuplicates(["query_id"])
-             .withColumn("part", F.explode(route("vector"))).join(blocks, "part")
-             .select(F.col("part").alias("to_part"), "query_id", F.col("vector").alias("query"),
-                     F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("to_block")))
-    found = (asked.groupBy("to_part", "to_block").cogroup(placed.groupBy("part", "block"))
-             .applyInPandas(lambda q, v: nearest_in_block(q, v, k), "query_id long, vec_id long, score double"))
+    asked = materialize(
+        rows.where("asked").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
+        .dropDuplicates(["query_id"]).select("query_id", "query", F.posexplode(route("query")).alias("turn", "part")))
+
+    def search(queries: DataFrame) -> DataFrame:
+        sent = queries.join(blocks, "part").select(
+            F.col("part").alias("to_part"), "query_id", "query", "bound",
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("to_block"))
+        return (sent.groupBy("to_part", "to_block").cogroup(placed.groupBy("part", "block"))
+                .applyInPandas(lambda q, v: nearest_in_block(q, v, k), "query_id long, vec_id long, score double"))
+
+    # The most probable partition gives a bound that few rows of the others reach.
+    first = materialize(search(asked.where("turn = 0").withColumn("bound", F.lit(None).cast("double"))))
+    scores = F.sort_array(F.collect_list("score"), asc=False)  # at most k per block
+    bounds = first.groupBy(F.col("query_id").alias("_query")).agg(F.get(scores, F.lit(k - 1)).alias("bound"))
+    rest = asked.where("turn > 0").join(bounds, F.col("query_id") == F.col("_query"), "left").drop("_query")
+    found = first.union(search(rest))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(best))
             .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
