@@ -9,6 +9,7 @@ from tidemark.functions.dates import hour_of
 from tidemark.operators import words as W
 from tidemark.operators.ordered import block_width_for
 from tidemark.sources.tables import read_table
+from tidemark.sources.topics import read_lines
 
 # Reference SQL for the tokenizer and word counts (DuckDB dialect).
 TOKENS_SQL = """
@@ -114,3 +115,9 @@ def approx_distinct_words_hourly(spark: SparkSession, tables_dir: str) -> DataFr
 def heavy_hitter_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words making up at least a tenth of a percent of all tokens."""
     return W.heavy_hitters(_tokens(spark, tables_dir, keep=()))
+
+
+def count_file_words(spark: SparkSession, path: str) -> DataFrame:
+    """Occurrences of every word in the text files of a folder."""
+    words = W.tokenize(read_lines(spark, path), keep=())
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))

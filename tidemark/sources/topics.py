@@ -55,9 +55,15 @@ def stream_topic(spark: SparkSession, location: str, topics: list[str] | None =
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as ``seq, value`` lines (``seq`` follows file order)."""
-    return spark.read.text(path).withColumn("seq", F.monotonically_increasing_id()).select(
-        "seq", "value")
+    """The lines of text files as ``seq, value``.
+
+    A line ends at a line feed; one carriage return right before it is not part
+    of the line.  ``seq`` tells lines apart and follows their order in a file,
+    but not the order of files.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(F.monotonically_increasing_id().alias("seq"),
+                        F.regexp_replace("value", r"\r\z", "").alias("value"))
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:

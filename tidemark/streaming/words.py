@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +19,12 @@ def running_word_totals(lines: DataFrame, out_dir: str, checkpoint: str,
     return stream_lines(counts, out_dir, checkpoint, trigger, output_mode="update")
 
 
+def last_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The last emitted total of every word.  Totals only grow, so it is the largest one."""
+    rows = spark.read.option("recursiveFileLookup", "true").schema("word string, count bigint").json(out_dir)
+    return rows.groupBy("word").agg(F.max("count").alias("count"))
+
+
 def word_windows(lines: DataFrame, out_dir: str, checkpoint: str, ts: str = "recv_ts",
                  size: str = "5 seconds", delay: str = "0 seconds",
                  trigger: str | None = "availableNow") -> StreamingQuery:
