@@ -17,10 +17,6 @@ from tidemark.sinks.versioned import VersionedTable, bucket_of
 from tidemark.sources.captured import FUND_QUOTE
 from tidemark.streaming.runner import apply_trigger
 
-# Copies of a record share its broker time; dedup state older than this is
-# dropped.  Redeliveries arrive within minutes of the original.
-DEDUP_WATERMARK = "1 hour"
-
 QUOTE_STATE = T.StructType(list(FUND_QUOTE.columns.fields) + [
     T.StructField("_seq", T.LongType()), T.StructField("_deleted", T.BooleanType())])
 # Stored per period: the exact sum and count of non-null net values.
@@ -250,20 +246,19 @@ def numbered_ingest(spark: SparkSession, topic: DataFrame, out_dir: str, checkpo
 
 
 def device_totals(spark: SparkSession, events: DataFrame, target_root: str, checkpoint: str,
-                  trigger: str | None = "availableNow",
-                  dedup_delay: str = DEDUP_WATERMARK) -> StreamingQuery:
+                  trigger: str | None = "availableNow") -> StreamingQuery:
     """Per-device event count, amount total and last seq, upserted into a
-    versioned table after every micro-batch.  Copies of an event share its
-    arrival time, so dedup state is bounded by a watermark on it."""
+    versioned table after every micro-batch.  Copies of an event count once and
+    no event is too late; for that, the state keeps every ``seq``."""
     schema = T.StructType([T.StructField("key", T.StringType()),
                            T.StructField("events", T.LongType()),
                            T.StructField("n_total", T.LongType()),
                            T.StructField("last_seq", T.LongType())])
     table = VersionedTable(spark, target_root, schema, ["key"], "key", 16)
-    e = events.withWatermark("recv_ts", dedup_delay).dropDuplicatesWithinWatermark(["seq"])
-    totals = (e.groupBy("key").agg(F.count(F.lit(1)).alias("events"),
-                                   F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_total"),
-                                   F.max("seq").alias("last_seq")))
+    totals = events.dropDuplicates(["seq"]).groupBy("key").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_total"),
+        F.max("seq").alias("last_seq"))
 
     def each(batch, batch_id):
         table.upsert(batch, batch_id)
