@@ -40,6 +40,8 @@ PATTERNS = {
     "person": rf"(?<![\p{{L}}-]){_TITLE} (?:{_NAME} )?{_NAME}",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: What every match of :data:`ANY` holds: a digit, an at sign or a title.  Most texts have none, and this is quick to see.
+HINT = "[0-9@]|(?=[" + "".join(sorted({t[0] for ts in _TITLES.values() for t in ts})) + f"]){_TITLE} "
 
 #: Given names by gender and script, and the parts that family names are built from.
 GIVEN = {
@@ -186,7 +188,7 @@ def replace_personal_data(docs: DataFrame, key: str, *, text_col: str = "text")
     """
     text = F.col(text_col)
     docs = docs.drop("n_replaced")
-    marked = text.rlike(ANY)
+    marked = text.rlike(HINT) & text.rlike(ANY)
     clean = docs.where(~F.coalesce(marked, F.lit(False))).withColumn("n_replaced", F.lit(0))
     dirty = docs.where(marked)
     mentions = (dirty.select(F.sha2(text, 256).alias("_text"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)).alias("m"))
