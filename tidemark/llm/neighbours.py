@@ -219,11 +219,12 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, *, id_col: str = "ve
         return (sent.groupBy("to_part", "to_block").cogroup(placed.groupBy("part", "block"))
                 .applyInPandas(lambda q, v: nearest_in_block(q, v, k), "query_id long, vec_id long, score double"))
 
-    # The most probable partition gives a bound that few rows of the others reach.
-    first = materialize(search(asked.where("turn = 0").withColumn("bound", F.lit(None).cast("double"))))
+    # The most probable partitions give a bound that few rows of the others reach.
+    early = F.col("turn") < max(1, (router.probes if router else 1) // 16)
+    first = materialize(search(asked.where(early).withColumn("bound", F.lit(None).cast("double"))))
     scores = F.sort_array(F.collect_list("score"), asc=False)  # at most k per block
     bounds = first.groupBy(F.col("query_id").alias("_query")).agg(F.get(scores, F.lit(k - 1)).alias("bound"))
-    rest = asked.where("turn > 0").join(bounds, F.col("query_id") == F.col("_query"), "left").drop("_query")
+    rest = asked.where(~early).join(bounds, F.col("query_id") == F.col("_query"), "left").drop("_query")
     found = first.union(search(rest))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(best))
