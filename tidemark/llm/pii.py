@@ -43,13 +43,8 @@ ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: What every match of :data:`ANY` holds: a digit, an at sign or a title.  Most texts have none, and this is quick to see.
 HINT = "[0-9@]|(?=[" + "".join(sorted({t[0] for ts in _TITLES.values() for t in ts})) + f"]){_TITLE} "
 
-#: Given names by gender and script, and the parts that family names are built from.
-GIVEN = {
-    ("male", "latin"): ["Adam", "Bruno", "Carl", "David", "Emil", "Felix", "Hugo", "Jonas", "Leon", "Martin", "Oscar", "Paul"],
-    ("female", "latin"): ["Anna", "Bianca", "Clara", "Diana", "Emma", "Flora", "Helena", "Julia", "Laura", "Maria", "Nora", "Petra"],
-    ("male", "cyrillic"): ["Антон", "Борис", "Виктор", "Денис", "Иван", "Максим", "Олег", "Павел"],
-    ("female", "cyrillic"): ["Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Нина", "Ольга"],
-}
+#: Endings of given names by gender and script, and the parts that names are built from.
+GIVEN = {("male", "latin"): "o", ("female", "latin"): "a", ("male", "cyrillic"): "мир", ("female", "cyrillic"): "мира"}
 PARTS = {
     "latin": ["bal", "cor", "dan", "fer", "gar", "hol", "kel", "lan", "mar", "nor", "pel", "ras", "sol", "tor", "ven", "wal"],
     "cyrillic": ["бал", "вер", "гор", "дан", "зор", "кал", "лан", "мар", "нов", "пол", "рад", "сол", "тар", "фед", "хар", "яр"],
@@ -84,6 +79,13 @@ def identity(kind: Column, mention: Column) -> Column:
             .otherwise(F.regexp_replace(mention, "[^A-Z0-9]", "")))
 
 
+def given_name(kind: Column, mention: Column) -> Column:
+    """What the mentions of one given name have in common; null where a mention has none."""
+    words = F.split(mention, " ")
+    return F.when((kind == "person") & (F.size(words) > 2),
+                  F.concat_ws(" ", _trait(mention, 0), _trait(mention, 1), F.lower(words[1])))
+
+
 def _draw(seed: Column, place, n: int) -> Column:
     """A number below ``n`` from place ``place`` of a row of hexadecimal digits."""
     return F.pmod(F.conv(F.substring(seed, place, 4), 16, 10).cast("int"), F.lit(n))
@@ -93,6 +95,12 @@ def _pick(values: list[str], number: Column) -> Column:
     return F.element_at(F.array(*map(F.lit, values)), number + 1)
 
 
+def _built(script: Column, seed: Column, n: int) -> Column:
+    """A name of ``n`` parts."""
+    names = {s: F.concat(*(_pick(p, _draw(seed, 1 + 4 * i, len(p))) for i in range(n))) for s, p in PARTS.items()}
+    return F.when(script == "cyrillic", names["cyrillic"]).otherwise(names["latin"])
+
+
 def _like(text: Column, seed: Column) -> Column:
     """Other letters and digits in the same places."""
     letters = "abcdefghijklmnopqrstuvwxyz"
@@ -116,10 +124,13 @@ def propose(kind: Column, original: Column, key: str, attempt: int) -> Column:
                        lambda c: F.call_function("luhn_check", c))
     address = F.concat_ws(".", _draw(seed, 1, 223) + 1, _draw(seed, 5, 256), _draw(seed, 9, 256), _draw(seed, 13, 254) + 1)
     script, gender = F.split(original, " ")[1], F.split(original, " ")[0]
-    family = {s: F.concat(*(_pick(p, _draw(seed, 1 + 4 * i, len(p))) for i in range(4))) for s, p in PARTS.items()}
-    ending = F.when(gender == "female", "ова").otherwise("ов")
-    person = F.concat_ws(" ", gender, script, F.when(script == "cyrillic", F.concat(family["cyrillic"], ending))
-                         .otherwise(family["latin"]))
+    longer = attempt // 4  # makes room where there are more originals than short names
+    ending = F.when(script == "latin", "").when(gender == "female", "ова").otherwise("ов")
+    person = F.concat_ws(" ", gender, script, F.concat(_built(script, seed, 4 + longer), ending))
+    ending = F.lit("")
+    for traits, end in GIVEN.items():
+        ending = F.when((gender == traits[0]) & (script == traits[1]), end).otherwise(ending)
+    given = F.concat_ws(" ", gender, script, F.concat(_built(script, seed, 3 + longer), ending))
     country = F.when(original.rlike(r"^\+[17]"), 2).when(original.startswith("+"), 3).otherwise(0)
     phone = F.concat(F.substring(original, F.lit(1), country), F.substring(digits, country + 1, F.lit(30)))
     return (F.when(kind == "email", F.concat(_like(F.substring_index(original, "@", 1), seed), F.lit("@"),
@@ -130,6 +141,7 @@ def propose(kind: Column, original: Column, key: str, attempt: int) -> Column:
             .when(kind == "insurance", F.concat(F.lit("9"), F.substring(digits, 2, 8)))
             .when(kind == "card", fitting[0])
             .when(kind == "person", person)
+            .when(kind == "given", given)
             .otherwise(phone))
 
 
@@ -156,8 +168,13 @@ def surrogates(originals: DataFrame, key: str) -> DataFrame:
     return settled.union(open_.withColumn("surrogate", label))
 
 
-def render(kind: Column, mention: Column, surrogate: Column, key: str) -> Column:
-    """The surrogate in the form of the mention that it replaces."""
+def _name(surrogate: Column) -> Column:
+    """The name in a surrogate of a given or family name."""
+    return F.when(surrogate.startswith("["), surrogate).otherwise(F.initcap(F.element_at(F.split(surrogate, " "), -1)))
+
+
+def render(kind: Column, mention: Column, surrogate: Column, given: Column) -> Column:
+    """The surrogate, and that of the given name if there is one, in the form of the mention that they replace."""
     plain = F.split(F.translate(surrogate, "+", ""), "")
 
     def place(held: Column, char: Column) -> Column:
@@ -166,16 +183,9 @@ def render(kind: Column, mention: Column, surrogate: Column, key: str) -> Column
                         (held["n"] + uses.cast("int")).alias("n"))
 
     filled = F.aggregate(F.split(mention, ""), F.struct(F.lit("").alias("text"), F.lit(0).alias("n")), place)["text"]
-    words = F.split(mention, " ")
-    given = F.lit("")
-    seed = F.sha2(F.concat_ws("\0", F.lit(key), words[1]), 256)
-    for (gender, script), names in GIVEN.items():
-        given = F.when((_trait(mention, 0) == gender) & (_trait(mention, 1) == script),
-                       _pick(names, _draw(seed, 1, len(names)))).otherwise(given)
-    family = F.initcap(F.element_at(F.split(surrogate, " "), -1))
-    person = F.concat_ws(" ", words[0], F.when(F.size(words) > 2, given), family)
-    return (F.when(surrogate.startswith("["), surrogate).when(kind.isin("email", "address"), surrogate)
-            .when(kind == "person", person).otherwise(filled))
+    person = F.concat_ws(" ", F.split(mention, " ")[0], _name(given), _name(surrogate))
+    return (F.when(kind == "person", person).when(surrogate.startswith("["), surrogate).when(kind.isin("email", "address"), surrogate)
+            .otherwise(filled))
 
 
 def replace_personal_data(docs: DataFrame, key: str, *, text_col: str = "text") -> DataFrame:
@@ -194,15 +204,21 @@ def replace_personal_data(docs: DataFrame, key: str, *, text_col: str = "text")
     mentions = (dirty.select(F.sha2(text, 256).alias("_text"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)).alias("m"))
                 .dropDuplicates(["_text"]).select("_text", F.posexplode("m").alias("at", "mention"))
                 .withColumn("kind", kind_of(F.col("mention")))
-                .withColumn("original", identity(F.col("kind"), F.col("mention"))))
+                .withColumn("original", identity(F.col("kind"), F.col("mention")))
+                .withColumn("given", given_name(F.col("kind"), F.col("mention"))))
     mentions = materialize(mentions)
     personal = (F.col("kind") != "card") | F.call_function("luhn_check", F.col("original"))
     new = F.when(F.col("surrogate").isNull(), F.col("mention")).otherwise(
-        render(F.col("kind"), F.col("mention"), F.col("surrogate"), key))
-    replaced = (mentions.join(surrogates(mentions.where(personal), key), ["kind", "original"], "left")
-                .withColumn("new", new).groupBy("_text")
-                .agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "new"))), lambda x: x["new"]).alias("_new"),
-                     F.count("surrogate").cast("int").alias("_n")))
+        render(F.col("kind"), F.col("mention"), F.col("surrogate"), F.col("given_surrogate")))
+    full = mentions.where("given is not null")
+    originals = mentions.where(personal).select("kind", "original").union(full.select(F.lit("given"), "given"))
+    found = materialize(surrogates(originals, key))
+    given = found.where("kind = 'given'").select(F.col("original").alias("given"), F.col("surrogate").alias("given_surrogate"))
+    named = full.join(given, "given").unionByName(
+        mentions.where("given is null").withColumn("given_surrogate", F.lit(None).cast("string")))
+    replaced = (named.join(found, ["kind", "original"], "left").withColumn("new", new)
+                .groupBy("_text").agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "new"))), lambda x: x["new"]).alias("_new"),
+                                      F.count("surrogate").cast("int").alias("_n")))
     parts = F.zip_with(F.split(text, ANY), "_new", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
     changed = (dirty.withColumn("_text", F.sha2(text, 256)).join(replaced, "_text")
                .withColumn(text_col, F.array_join(parts, "")).withColumn("n_replaced", F.col("_n")))
