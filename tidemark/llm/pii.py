@@ -19,14 +19,44 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import materialize
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+#: Titles by the gender that they show.
 _TITLES = {
-    ("male", "latin"): ["Mr", "Mister", "Herr", "Monsieur", "Señor"],
-    ("female", "latin"): ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora"],
-    ("male", "cyrillic"): ["господин", "г-н"],
-    ("female", "cyrillic"): ["госпожа", "г-жа"],
+    "male": ["Mr", "Mister", "Sir", "Herr", "Monsieur", "Señor", "господин", "г-н"],
+    "female": ["Mrs", "Ms", "Miss", "Dame", "Frau", "Madame", "Mme", "Mademoiselle", "Mlle", "Señora", "Señorita", "госпожа", "г-жа"],
+    "": ["Dr", "Doctor", "Prof", "Professor", "Rev", "Reverend", "Judge", "Senator", "Captain", "доктор", "профессор"],
 }
-_TITLE = "(?:" + "|".join(t for ts in _TITLES.values() for t in sorted(ts, key=len, reverse=True)) + r")\.?"
-_NAME = r"\p{Lu}\p{Ll}[\p{L}'-]*+"
+_TITLES = {gender: [*ts, *(t.capitalize() for t in ts if t.islower())] for gender, ts in _TITLES.items()}
+#: Common given names, which show a person without a title.  Names that are also common words or places are left out.
+_KNOWN = {
+    "male": """Adam Alexander Andreas Andrew Anthony Antonio Benjamin Brian Carlos Charles Christopher Daniel David Dennis Donald
+        Edward Eric Francisco François George Gregory Hans Heinrich Henry Jacob James Jason Javier Jean Jeffrey Jerry John
+        Jonathan Jorge José Joseph Joshua Juan Jürgen Kenneth Kevin Klaus Larry Luis Manuel Martin Matthew Michael Michel
+        Miguel Nicholas Patrick Paul Pedro Peter Philippe Pierre Raymond Richard Robert Ronald Ryan Samuel Scott Stefan
+        Stephen Steven Thomas Timothy Walter William Wolfgang
+        Александр Алексей Андрей Антон Борис Виктор Владимир Дмитрий Иван Игорь Максим Михаил Николай Олег Павел Пётр Сергей
+        Юрий""".split(),
+    "female": """Amanda Amy Andrea Angela Anna Anne Barbara Brigitte Carmen Carol Catherine Christine Claudia Cynthia Deborah
+        Donna Dorothy Elena Elizabeth Emily Emma Françoise Gabriele Helen Isabel Isabelle Jennifer Jessica Julia Karen Katharina
+        Kathleen Kimberly Laura Linda Lisa Lucía Margaret María Maria Marie Mary Melissa Michelle Monika Nancy Nathalie Nicole
+        Pamela Patricia Petra Rachel Rebecca Sabine Samantha Sandra Sarah Sharon Sophie Stephanie Susan Susanne Sylvie Ursula
+        Александра Анастасия Анна Вера Дарья Екатерина Елена Ирина Мария Наталья Нина Ольга Светлана Татьяна Юлия""".split(),
+}
+
+
+def _any_of(words) -> str:
+    """A pattern that matches any of the words and looks at each letter once."""
+    words = set(words)
+    heads = sorted({w[0] for w in words if w})
+    tails = "|".join(h + _any_of(w[1:] for w in words if w[:1] == h) for h in heads)
+    return (f"(?:{tails})" + "?" * ("" in words)) if heads else ""
+
+
+_TITLE = _any_of(t for ts in _TITLES.values() for t in ts) + r"\.?"
+_FIRST = _any_of(n for ns in _KNOWN.values() for n in ns)
+#: Where a title or given name can begin.  Two ranges are quicker to test than the letters themselves.
+_START = r"(?=[A-ZА-я])(?<![\p{L}-])"
+#: A name ends before a possessive s.
+_NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}(?:\p{L}|-(?=\p{L})|['’](?=\p{L})(?!s(?!\p{L})))*+"
 
 #: Pattern of each kind of personal data, tried in this order.
 PATTERNS = {
@@ -37,14 +67,15 @@ PATTERNS = {
     "card": r"(?<![0-9A-Za-z])(?:[0-9]{4}[ -]?){3}[0-9]{1,7}(?![0-9A-Za-z])",
     "phone": r"(?:(?<![0-9A-Za-z+])\+[0-9]{1,3}[ .-]?)?(?<![0-9A-Za-z])(?:\([0-9]{2,4}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-]?[0-9]{4}"
              r"(?![0-9A-Za-z])|(?<![0-9A-Za-z+])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9A-Za-z])",
-    "person": rf"(?<![\p{{L}}-]){_TITLE} (?:{_NAME} )?{_NAME}",
+    "person": rf"{_START}(?:{_TITLE} (?:{_NAME} )?|{_FIRST} ){_NAME}",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
-#: What every match of :data:`ANY` holds: a digit, an at sign or a title.  Most texts have none, and this is quick to see.
-HINT = "[0-9@]|(?=[" + "".join(sorted({t[0] for ts in _TITLES.values() for t in ts})) + f"]){_TITLE} "
+#: What every match of :data:`ANY` holds: a digit, an at sign, a title or a given name.  Most texts have none, and this is quick to see.
+HINT = rf"[0-9@]|{_START}(?:{_TITLE}|{_FIRST}) "
 
 #: Endings of given names by gender and script, and the parts that names are built from.
-GIVEN = {("male", "latin"): "o", ("female", "latin"): "a", ("male", "cyrillic"): "мир", ("female", "cyrillic"): "мира"}
+GIVEN = {("male", "latin"): "o", ("female", "latin"): "a", ("any", "latin"): "i",
+         ("male", "cyrillic"): "мир", ("female", "cyrillic"): "мира", ("any", "cyrillic"): "ко"}
 PARTS = {
     "latin": ["bal", "cor", "dan", "fer", "gar", "hol", "kel", "lan", "mar", "nor", "pel", "ras", "sol", "tor", "ven", "wal"],
     "cyrillic": ["бал", "вер", "гор", "дан", "зор", "кал", "лан", "мар", "нов", "пол", "рад", "сол", "тар", "фед", "хар", "яр"],
@@ -61,31 +92,58 @@ def kind_of(mention: Column) -> Column:
     return out
 
 
-def _trait(mention: Column, place: int) -> Column:
-    """Gender (0) or script (1) that the title of a person's name shows."""
-    out = F.lit(None).cast("string")
-    for traits, titles in _TITLES.items():
-        out = F.when(mention.rlike("^(?:" + "|".join(titles) + r")\.? "), traits[place]).otherwise(out)
-    return out
+def names_of(mention: Column) -> Column:
+    """The given name, if there is one, and the family name of a person's mention."""
+    return F.split(F.regexp_replace(mention, f"^{_TITLE} ", ""), " ")
+
+
+def named_again(text: Column) -> Column:
+    """:data:`ANY`, and the full and family names of the persons that a text names with a title or known given name."""
+    names = F.transform(F.regexp_extract_all(text, F.lit(PATTERNS["person"]), F.lit(0)), names_of)
+    full = F.transform(F.filter(names, lambda n: F.size(n) > 1), lambda n: F.array_join(n, " "))
+    family = F.transform(names, lambda n: F.element_at(n, -1))
+    again = F.array_join(F.array_distinct(F.concat(full, family)), "|")
+    return F.when(again == "", ANY).otherwise(F.concat(F.lit(ANY + r"|(?<!\p{L})(?=\p{Lu})(?:"), again, F.lit(r")(?!\p{L})")))
+
+
+def with_persons(mentions: DataFrame) -> DataFrame:
+    """Add ``original`` and ``given``: what the mentions of one original, and of one given name, have in common.
+
+    A person is known by family name, gender and script.  Where neither title
+    nor given name shows the gender, it is that of the same full name in the
+    text, else of the last person before with that family name, else of the next.
+    """
+    person, names = F.col("kind") == "person", names_of(F.col("mention"))
+    family, first = F.lower(F.element_at(names, -1)), F.when(F.size(names) > 1, F.lower(names[0]))
+    titled = F.lit(None).cast("string")
+    for gender in ("male", "female"):
+        titled = F.when(F.col("mention").rlike(f"^{_any_of(_TITLES[gender])}\\.? "), gender).otherwise(titled)
+    known = F.lit(None).cast("string")
+    for gender, given in _KNOWN.items():
+        known = F.when(first.isin([g.lower() for g in given]), gender).otherwise(known)
+    persons = mentions.where(person).select("*", family.alias("_family"), first.alias("_first"), titled.alias("_titled"), known.alias("_known"))
+    same = Window.partitionBy("_text", "_family", "_first")
+    order = Window.partitionBy("_text", "_family").orderBy("at")
+    before, after = (order.rowsBetween(*r) for r in ((Window.unboundedPreceding, 0), (0, Window.unboundedFollowing)))
+    shown = F.coalesce("_titled", F.when(F.col("_first").isNotNull(), F.min("_titled").over(same)), "_known")
+    persons = persons.withColumn("_shown", shown).withColumn("_gender", F.coalesce(
+        "_shown", F.last("_shown", ignorenulls=True).over(before), F.first("_shown", ignorenulls=True).over(after), F.lit("any")))
+    script = F.when(F.col("_family").rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    persons = persons.select(*mentions.columns, F.concat_ws(" ", "_gender", script, "_family").alias("original"),
+                             F.when(F.col("_first").isNotNull(), F.concat_ws(" ", "_gender", script, "_first")).alias("given"))
+    others = mentions.where(~person)
+    return persons.unionByName(others.withColumn("original", identity(F.col("kind"), F.col("mention")))
+                               .withColumn("given", F.lit(None).cast("string")))
 
 
 def identity(kind: Column, mention: Column) -> Column:
-    """What the mentions of one original have in common: its digits and letters, or the family name."""
+    """What the mentions of one original other than a person have in common: its digits and letters."""
     return (F.when(kind == "email", F.lower(mention))
-            .when(kind == "person", F.concat_ws(" ", _trait(mention, 0), _trait(mention, 1),
-                                                F.lower(F.element_at(F.split(mention, " "), -1))))
             .when(kind == "address", mention)
             .when(kind == "phone", F.regexp_replace(mention, "[^+0-9]", ""))
             .otherwise(F.regexp_replace(mention, "[^A-Z0-9]", "")))
 
 
-def given_name(kind: Column, mention: Column) -> Column:
-    """What the mentions of one given name have in common; null where a mention has none."""
-    words = F.split(mention, " ")
-    return F.when((kind == "person") & (F.size(words) > 2),
-                  F.concat_ws(" ", _trait(mention, 0), _trait(mention, 1), F.lower(words[1])))
-
-
 def _draw(seed: Column, place, n: int) -> Column:
     """A number below ``n`` from place ``place`` of a row of hexadecimal digits."""
     return F.pmod(F.conv(F.substring(seed, place, 4), 16, 10).cast("int"), F.lit(n))
@@ -183,7 +241,7 @@ def render(kind: Column, mention: Column, surrogate: Column, given: Column) -> C
                         (held["n"] + uses.cast("int")).alias("n"))
 
     filled = F.aggregate(F.split(mention, ""), F.struct(F.lit("").alias("text"), F.lit(0).alias("n")), place)["text"]
-    person = F.concat_ws(" ", F.split(mention, " ")[0], _name(given), _name(surrogate))
+    person = F.concat(F.regexp_extract(mention, f"^{_TITLE} ", 0), F.concat_ws(" ", _name(given), _name(surrogate)))
     return (F.when(kind == "person", person).when(surrogate.startswith("["), surrogate).when(kind.isin("email", "address"), surrogate)
             .otherwise(filled))
 
@@ -192,7 +250,8 @@ def replace_personal_data(docs: DataFrame, key: str, *, text_col: str = "text")
     """``docs`` with surrogates for all personal data in ``text_col``, and the number of them, ``n_replaced``.
 
     A number in the form of a card number is one only if its check digit fits.
-    Texts without personal data, empty and null ones come back as they are.
+    A person is found by a title or a common given name, and then by full or
+    family name in the rest of that text.  Texts without personal data, empty and null ones come back as they are.
     Repeated rows stay, and equal texts stay equal.  All other columns are
     kept; one that is called ``n_replaced`` is overwritten.
     """
@@ -201,12 +260,11 @@ def replace_personal_data(docs: DataFrame, key: str, *, text_col: str = "text")
     marked = text.rlike(HINT) & text.rlike(ANY)
     clean = docs.where(~F.coalesce(marked, F.lit(False))).withColumn("n_replaced", F.lit(0))
     dirty = docs.where(marked)
-    mentions = (dirty.select(F.sha2(text, 256).alias("_text"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)).alias("m"))
+    pattern = named_again(text)
+    mentions = (dirty.select(F.sha2(text, 256).alias("_text"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("m"))
                 .dropDuplicates(["_text"]).select("_text", F.posexplode("m").alias("at", "mention"))
-                .withColumn("kind", kind_of(F.col("mention")))
-                .withColumn("original", identity(F.col("kind"), F.col("mention")))
-                .withColumn("given", given_name(F.col("kind"), F.col("mention"))))
-    mentions = materialize(mentions)
+                .withColumn("kind", kind_of(F.col("mention"))))
+    mentions = materialize(with_persons(mentions))
     personal = (F.col("kind") != "card") | F.call_function("luhn_check", F.col("original"))
     new = F.when(F.col("surrogate").isNull(), F.col("mention")).otherwise(
         render(F.col("kind"), F.col("mention"), F.col("surrogate"), F.col("given_surrogate")))
@@ -219,7 +277,7 @@ def replace_personal_data(docs: DataFrame, key: str, *, text_col: str = "text")
     replaced = (named.join(found, ["kind", "original"], "left").withColumn("new", new)
                 .groupBy("_text").agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "new"))), lambda x: x["new"]).alias("_new"),
                                       F.count("surrogate").cast("int").alias("_n")))
-    parts = F.zip_with(F.split(text, ANY), "_new", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
+    parts = F.zip_with(F.split(text, pattern), "_new", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
     changed = (dirty.withColumn("_text", F.sha2(text, 256)).join(replaced, "_text")
                .withColumn(text_col, F.array_join(parts, "")).withColumn("n_replaced", F.col("_n")))
     return clean.unionByName(changed.select(*clean.columns))
