@@ -63,3 +63,14 @@ def test_neighbours_of_odd_vectors(spark):
         got.setdefault(r.query_id, []).append((r.rank, r.vec_id, r.score))
     assert got == {0: [(1, 105, 2.0), (2, 1, 1.0), (3, 2, 1.0)], 20: [(1, 105, 2.0), (2, 0, 1.0), (3, 1, 1.0)]}
     assert neighbours.nearest_neighbours(frame.where("vec_id < 0"), F.lit(True)).count() == 0
+
+
+def test_repeated_vectors_take_no_places(spark):
+    x = np.random.default_rng(4).normal(size=(60, 4))
+    x[10:40] = x[10]  # more equal vectors than neighbours
+    once = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    again = once
+    for _ in range(7):
+        again = again.union(once)
+    want, got = (sorted(neighbours.nearest_neighbours(t, F.col("vec_id") % 7 == 0, k=5).collect()) for t in (once, again))
+    assert got == want and len(got) == 9 * 5

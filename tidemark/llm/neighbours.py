@@ -188,7 +188,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, *, id_col: str = "ve
     rows = rows.where(usable(F.col("vector")))
     length = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     rows = rows.where(F.size("vector") == (length[0] if length else 0))
-    sample = [r[0] for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").collect()]
+    sample = [r[0] for r in rows.dropDuplicates(["vec_id", "vector"]).orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").collect()]
     parts = min(MOST_PARTITIONS, 1 << max(0, ((length[1] if length else 0) // PARTITION_ROWS).bit_length()))
     if len(sample) < 20 * parts or parts == 1:
         parts, router = 1, None
@@ -202,8 +202,10 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, *, id_col: str = "ve
         return pd.Series(list(router.ranked(np.stack(vector).astype(np.float64))[:, :router.probes].astype(np.int32)))
 
     equal = Window.partitionBy("vector").orderBy("vec_id")
-    indexed = (rows.select("vec_id", "vector").withColumn("_n", F.row_number().over(equal)).where(F.col("_n") <= k + 1)
-               .withColumn("part", route("vector")[0]).drop("_n"))
+    indexed = (rows.select("vec_id", "vector").withColumn("_n", F.dense_rank().over(equal))
+               .withColumn("_again", F.lag("vec_id").over(equal).eqNullSafe(F.col("vec_id")))
+               .where((F.col("_n") <= k + 1) & ~F.col("_again"))
+               .withColumn("part", route("vector")[0]).drop("_n", "_again"))
     indexed = materialize(indexed)
     blocks = indexed.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     placed = indexed.join(blocks, "part").select(
