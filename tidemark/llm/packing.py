@@ -16,10 +16,12 @@ however large the corpus is:
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -44,14 +46,21 @@ _encoders: dict = {}
 
 
 def encoder(vocabulary: str):
-    """A function from text to token ids for a file of ranked byte tokens; loaded once per process."""
+    """A function from text to token ids for a file of ranked byte tokens; loaded once per process.
+
+    Tokens that were added to the vocabulary, such as an end-of-text marker, are
+    listed in the JSON file beside it, under ``added_tokens``.
+    """
     if vocabulary not in _encoders:
         import tiktoken
 
         with open(vocabulary, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        _encoders[vocabulary] = tiktoken.Encoding(
-            os.path.basename(vocabulary), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        with open(os.path.splitext(vocabulary)[0] + ".json", encoding="utf-8") as described:
+            added = {token["content"]: token["id"] for token in json.load(described)["added_tokens"]}
+        ranks = {token: rank for token, rank in ranks.items() if rank not in added.values()}
+        encoding = tiktoken.Encoding(os.path.basename(vocabulary), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+        _encoders[vocabulary] = partial(encoding.encode, allowed_special="all")
     return _encoders[vocabulary]
 
 
@@ -175,7 +184,7 @@ def pack(docs: DataFrame, vocabulary: str, *, id_col: str = "doc_id", text_col:
 
     A document's tokens are its text's ids and ``end_id``; a null text has that
     id alone.  ``vocabulary`` is a file of ranked byte tokens that every
-    executor can read.  Returns a row per piece: ``doc_id``, ``start`` and
+    executor can read, with the JSON file of the same name beside it.  Returns a row per piece: ``doc_id``, ``start`` and
     ``length`` in the document's tokens, ``ids_crc32`` (of the ids as
     little-endian 32-bit numbers), ``doc_tokens``, ``sequence_id`` (from 0,
     without gaps) and ``offset`` in the sequence.  Repeated rows are packed
