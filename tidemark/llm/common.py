@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import checkpoint_root
+from tidemark.session import checkpoint_root, hadoop_fs, scratch_path
 
 #: A word is a run of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -60,3 +60,28 @@ def rows_without(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     marked = marked_rows(rows, ids, id_col)
     return marked.where("not _maybe").drop("_maybe").unionByName(
         marked.where("_maybe").drop("_maybe").join(ids, id_col, "left_anti"))
+
+
+class ScratchTables:
+    """Parquet tables of one run, in a folder of their own below the shared checkpoint folder.
+
+    Unlike :func:`materialize` they are compressed and stored by column, and a
+    table that later steps no longer read can be removed.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder = spark, scratch_path(spark, name)
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once, store it as ``name`` and return the stored rows."""
+        df.write.option("compression", "zstd").parquet(f"{self.folder}/{name}")
+        return self.read(name)
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/{name}")
+
+    def remove(self, *names: str) -> None:
+        """Remove tables that this object wrote."""
+        for name in names:
+            fs, path = hadoop_fs(self.spark, f"{self.folder}/{name}")
+            fs.delete(path, True)
