@@ -75,10 +75,12 @@ class ScratchTables:
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Compute ``df`` once, store it as ``name`` and return the stored rows."""
         df.write.option("compression", "zstd").parquet(f"{self.folder}/{name}")
-        return self.read(name)
+        return self.read(name, df)
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}")
+    def read(self, name: str, like: DataFrame) -> DataFrame:
+        """The rows of a stored table, or of all tables in a folder of them, with the columns of ``like``."""
+        reader = self.spark.read.schema(like.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(f"{self.folder}/{name}")
 
     def remove(self, *names: str) -> None:
         """Remove tables that this object wrote."""

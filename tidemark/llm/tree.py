@@ -17,7 +17,6 @@ the total of the child that took its place.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,15 +33,15 @@ def subtree_totals(tree: DataFrame, values: Sequence[str], tables: ScratchTables
     no rows.
     """
     children = tree.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("kids"))
-    alive = tables.write("contraction/round=0", tree.join(children, "node", "left").select(
+    alive = tables.write("contraction/0", tree.join(children, "node", "left").select(
         "node", "parent", F.coalesce("kids", F.lit(0)).cast("long").alias("kids"), *values,
         *(F.lit(0).cast("long").alias(f"up_{v}") for v in values),
         F.lit(None).cast("long").alias("took"), *(F.lit(None).cast("long").alias(f"took_{v}") for v in values)))
     rounds = 0
     while not alive.where("kids > 0").isEmpty():
         rounds += 1
-        alive = tables.write(f"contraction/round={rounds}", contract(alive, values, rounds))
-    steps = reduce(DataFrame.unionByName, (tables.read(f"contraction/round={r}") for r in range(rounds + 1)))
+        alive = tables.write(f"contraction/{rounds}", contract(alive, values, rounds))
+    steps = tables.read("contraction", alive)
     raked = steps.where("kids = 0").select("node", *values)
     return raked.unionByName(expand(steps, raked, values, tables))
 
