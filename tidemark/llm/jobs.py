@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, neighbours, ngram_join, packing, passages, pii, quality, secrets, warc
+from tidemark.llm import best_fit, mixing, neighbours, ngram_join, packing, passages, pii, quality, secrets, warc
 from tidemark.sources.tables import read_table
 
 
@@ -20,6 +20,15 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
                         os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
+def best_fit_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, whole wherever they fit, in as few sequences of 2,048 tokens as possible.
+
+    The vocabulary file is looked for in the folder that ``TOKENIZER_DIR`` names.
+    """
+    return best_fit.pack_best_fit(read_table(spark, tables_dir, "documents"),
+                                  os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 def host_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text counts of every document and whether it is kept by its own text and its host's record."""
     return quality.judge(read_table(spark, tables_dir, "documents")).select(
