@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import best_fit, mixing, neighbours, ngram_join, packing, passages, pii, quality, secrets, warc
+from tidemark.llm import best_fit, collocations, mixing, neighbours, ngram_join, packing, passages, pii, quality, secrets, warc
 from tidemark.sources.tables import read_table
 
 
@@ -81,3 +81,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words and more that stand in several documents."""
     return passages.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words belong together most."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
