@@ -1,6 +1,6 @@
 """Phrases whose words occur together far more often than apart, for each language.
 
-Texts are split once into *shards* of a few million words.  A shard stores its
+Texts are split once into *shards* of about a million words.  A shard stores its
 words as numbers of its own and counts them.  Words that are frequent in the
 whole corpus get common numbers, which each shard's own are then translated to.
 Phrases are counted in two passes over these numbers, pairs first: a longer phrase can only be
@@ -23,9 +23,9 @@ from tidemark.llm.common import ScratchTables
 
 LONGEST = 4
 #: A shard is closed when it holds so many words, or so many different ones.
-SHARD_WORDS, SHARD_VOCABULARY = 1 << 22, 1 << 19
+SHARD_WORDS, SHARD_VOCABULARY = 1 << 20, 1 << 18
 #: Texts are split into words in blocks of so many bytes.
-BLOCK = 1 << 22
+BLOCK = 1 << 20
 #: Merged filters hold about this many keys.
 PART_KEYS = 1 << 20
 #: Size of the bitmap of frequent pairs.  It is the same for every corpus; a fuller one only rules out less.
@@ -260,10 +260,10 @@ def collocations(docs: DataFrame, *, least: int = 30, covered: int = 80, top: in
     """
     tables = ScratchTables(docs.sparkSession, "collocations")
     shards = tables.write("shards", split_words(docs.select(
-        F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))))
+        F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))), large_rows=True)
     vocabulary = tables.write("words", shards.where("word is not null").groupBy("lang", "word").agg(F.sum("n").alias("n")))
     words = tables.write("frequent-words", numbered(vocabulary.where(F.col("n") >= least), tables, "placed-words"))
-    texts = tables.write("texts", translate(shards, words))
+    texts = tables.write("texts", translate(shards, words), large_rows=True)
     tables.remove("shards", "placed-words")
     pairs = tables.write("pairs", count_phrases(texts, [2], least))
     longer = tables.write("longer", count_phrases(texts, range(3, LONGEST + 1), least, pair_bitmap(pairs)))

@@ -72,9 +72,14 @@ class ScratchTables:
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.folder = spark, scratch_path(spark, name)
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Compute ``df`` once, store it as ``name`` and return the stored rows."""
-        df.write.option("compression", "zstd").parquet(f"{self.folder}/{name}")
+    def write(self, name: str, df: DataFrame, large_rows: bool = False) -> DataFrame:
+        """Compute ``df`` once, store it as ``name`` and return the stored rows.
+
+        Spark writes and reads a row group at a time.  With ``large_rows``, which take
+        megabytes each, a group is closed at 8 MB and its size is checked after every row.
+        """
+        options = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1} if large_rows else {}
+        df.write.options(compression="zstd", **options).parquet(f"{self.folder}/{name}")
         return self.read(name, df)
 
     def read(self, name: str, like: DataFrame) -> DataFrame:
