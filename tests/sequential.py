@@ -156,3 +156,92 @@ def version_history(tables_dir: str) -> set:
             versions.setdefault(int(a["quote_id"]), []).append([*quote_row(a), e["mt"], None])
     return {(k, i, f, d, None if v is None else Decimal(str(v)), fr, to)
             for k, vs in versions.items() for i, (f, d, v, fr, to) in enumerate(vs)}
+
+
+ROW_KEYS = {"fund_quote": "quote_id", "score_sheet": "sheet_id", "tally": "tally_id", "fund_info": "fund_code"}
+
+
+def row_of(env):
+    image = env["before"] if env["op"] == "d" else env["after"]
+    key = (image or {}).get(ROW_KEYS[env["tb"]])
+    return None if key is None else (env["tb"], str(key))
+
+
+def alert_episodes(envs: list[dict], rules) -> set:
+    """(opened_seq, rule_id, tb, row_key, opened_ms, closed_ms); ``rules``: (rule_id, tb, field, sign, threshold)."""
+    running, found = {}, set()
+
+    def end(key, e):
+        tb, row, rule = key
+        seq, ms = running.pop(key)
+        found.add((seq, rule, tb, row, ms, e and e["mt"]))
+
+    for e in envs:
+        if e["op"] == "t":
+            for key in [k for k in running if k[0] == e["tb"]]:
+                end(key, e)
+            continue
+        row = row_of(e)
+        if row is None:
+            continue
+        breached = set()
+        for rule, tb, field, sign, threshold in rules:
+            if tb == e["tb"] and e["op"] in "cru" and field in (e["after"] or {}):
+                try:
+                    value = float(e["after"][field])
+                except (TypeError, ValueError):
+                    value = 0.0
+                if (sign == "g" and value > threshold) or (sign == "l" and value < threshold):
+                    breached.add(rule)
+        for key in [k for k in running if k[:2] == row and k[2] not in breached]:
+            end(key, e)
+        for rule in breached:
+            running.setdefault((*row, rule), (e["seq"], e["mt"]))
+    for key in list(running):
+        end(key, None)
+    return found
+
+
+def _image(image):
+    return {k: canon(v) for k, v in (image or {}).items() if v is not None}
+
+
+def lost_changes(tables_dir: str) -> set:
+    """(seq, tb, row_key, op, prev_seq) of changes that do not follow on from their row."""
+    quotes = pd.read_parquet(f"{tables_dir}/fund_quote.parquet")
+    state = {("fund_quote", str(r.quote_id)): _image({
+        "quote_id": r.quote_id, "fund_code": r.fund_code, "quote_date": (r.quote_date - dt.date(1970, 1, 1)).days,
+        "net_value": r.net_value}) for r in quotes.itertuples(index=False)}
+    last, found = {}, set()
+    for e in envelopes(tables_dir):
+        op, row = e["op"], e["op"] != "t" and row_of(e)
+        if op == "t":
+            state = {k: v for k, v in state.items() if k[0] != e["tb"]}
+        if not row:
+            continue
+        image = e["after"] if op == "r" else e["before"]
+        differs = op != "c" and image is not None and row in state and _image(image) != state[row]
+        if (row in state) == (op == "c") or differs:
+            found.add((e["seq"], *row, op, last.get(row)))
+        last[row] = e["seq"]
+        if op == "d":
+            state.pop(row, None)
+        else:
+            state[row] = _image(e["after"])
+    return found
+
+
+def quotes_with_info(tables_dir: str) -> set:
+    """(seq, op, quote_id, fund_code, net_value, fund_name, fee_rate) of every quote change."""
+    info, found = {}, set()
+    for e in envelopes(tables_dir):
+        image = e["after"] or e["before"]
+        if image is None:
+            continue
+        if e["tb"] == "fund_info":
+            info[image["fund_code"]] = e["after"] if e["op"] != "d" else None
+        elif e["tb"] == "fund_quote":
+            known = info.get(image["fund_code"]) or {}
+            found.add((e["seq"], e["op"], image["quote_id"], image["fund_code"], image["net_value"],
+                       known.get("fund_name"), known.get("fee_rate")))
+    return found

@@ -1,4 +1,4 @@
-"""Alert jobs: watched changes, insert/update alerts and daily counts."""
+"""Alert jobs: watched changes, insert/update alerts, episodes and daily counts."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.dates import utc_day
 from tidemark.operators import alerts as al
 from tidemark.operators import changes as ch
+from tidemark.operators import episodes as ep
 from tidemark.sources.tables import read_table
 
 
@@ -72,3 +73,10 @@ def alert_rule_check(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce("table_seen", F.lit(False)).alias("table_seen"),
                     F.coalesce("field_seen", F.lit(False)).alias("field_seen"),
                     F.coalesce("alerts", F.lit(0)).cast("long").alias("alerts")))
+
+
+def alert_episodes_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each watched row went beyond a rule and when it came back, in one pass over the feed."""
+    chg = ch.changes(read_table(spark, tables_dir, "change_log"), distinct=False)
+    found = ep.episodes(ep.breached_rules(chg, read_table(spark, tables_dir, "alert_rules")))
+    return found.select("opened_seq", "rule_id", "tb", "row_key", "opened_ms", "closed_ms")

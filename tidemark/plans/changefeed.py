@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.dates import utc_day, utc_hour
 from tidemark.functions.envelope import changed_fields, image_text, typed_image
 from tidemark.operators import changes as ch
-from tidemark.operators import topics
+from tidemark.operators import continuity, topics
 from tidemark.operators.ordered import block_width_for
 from tidemark.sinks import audit
 from tidemark.sources.captured import FUND_INFO, FUND_QUOTE
@@ -199,3 +199,10 @@ def approx_changed_keys_daily(spark: SparkSession, tables_dir: str, rsd: float =
     return (c.groupBy("tb", utc_day("mt").alias("day"))
             .agg(F.count(F.lit(1)).alias("changes"),
                  F.approx_count_distinct("key", rsd).cast("double").alias("changed_keys")))
+
+
+def lost_change_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes that do not follow on from what is known of their row, which shows that an earlier one was lost."""
+    snapshot = read_table(spark, tables_dir, "fund_quote").drop("updated_at")
+    changed = continuity.row_changes(ch.changes(_records(spark, tables_dir), distinct=False))
+    return continuity.broken_chains(changed, continuity.snapshot_rows(snapshot, FUND_QUOTE.table, FUND_QUOTE.key))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import dates as D
 from tidemark.operators import changes as ch
 from tidemark.operators import mirror, periods
+from tidemark.operators.continuity import with_last_known
 from tidemark.sources.captured import FUND_INFO, FUND_QUOTE, SCORE_SHEET, TALLY, CapturedTable
 from tidemark.sources.tables import read_table
 
@@ -276,3 +277,17 @@ def fund_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = (folded.groupBy("folded").agg(F.count(F.lit(1)).alias("spellings"))
               .where(F.col("spellings") > 1))
     return folded.join(groups, "folded").select("folded", "fund_code", "quotes", "spellings")
+
+
+def quote_changes_with_fund_info(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every quote change with the fund's name and fee rate in force when it was committed."""
+    quotes = typed_table_changes(spark, tables_dir, FUND_QUOTE, distinct=False)
+    row = F.coalesce("after", "before")
+    quotes = quotes.where(row.isNotNull()).select(
+        "seq", "op", row["quote_id"].alias("quote_id"), row["fund_code"].alias("fund_code"), row["net_value"].alias("net_value"))
+    info = typed_table_changes(spark, tables_dir, FUND_INFO, distinct=False)
+    # A deleted fund has no image after the change, so its name and rate are null.
+    info = info.where("op <> 't'").select("seq", F.coalesce("after", "before")["fund_code"].alias("fund_code"),
+                                          "after.fund_name", "after.fee_rate")
+    joined = with_last_known(quotes.distinct(), info.distinct(), "fund_code")
+    return joined.select("seq", "op", "quote_id", "fund_code", "net_value", "known.fund_name", "known.fee_rate")

@@ -61,6 +61,20 @@ def _publish(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not publish {path}")
 
 
+def newest_manifest(spark: SparkSession, root: str) -> dict | None:
+    """The newest complete manifest of the table at ``root``."""
+    fs, folder = hadoop_fs(spark, f"{root}/_manifests")
+    if not fs.exists(folder):
+        return None
+    names = (status.getPath().getName() for status in fs.listStatus(folder))
+    newest = max((n for n in names if n.endswith(".json")), default=None)
+    return newest and json.loads(_read_text(spark, f"{root}/_manifests/{newest}"))
+
+
+def publish_manifest(spark: SparkSession, root: str, version: int, text: str) -> None:
+    _publish(spark, f"{root}/_manifests/{version:08d}.json", text)
+
+
 def bucket_of(col: str, n_buckets: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(n_buckets)).cast("int")
 
@@ -75,21 +89,10 @@ class VersionedTable:
 
     # -- state ---------------------------------------------------------------
     def manifest(self) -> dict:
-        newest = self._newest()
-        if newest is None:
-            return {"version": 0, "batch_id": -1, "buckets": {}, "info": {}}
-        return json.loads(_read_text(self.spark, f"{self.root}/_manifests/{newest}"))
-
-    def _newest(self) -> str | None:
-        """Name of the newest complete manifest."""
-        fs, folder = hadoop_fs(self.spark, f"{self.root}/_manifests")
-        if not fs.exists(folder):
-            return None
-        names = (status.getPath().getName() for status in fs.listStatus(folder))
-        return max((n for n in names if n.endswith(".json")), default=None)
+        return newest_manifest(self.spark, self.root) or {"version": 0, "batch_id": -1, "buckets": {}, "info": {}}
 
     def exists(self) -> bool:
-        return self._newest() is not None
+        return newest_manifest(self.spark, self.root) is not None
 
     def _frame(self, folders: dict) -> DataFrame:
         paths = [f"{self.root}/{p}" for p in folders.values()]
@@ -179,4 +182,4 @@ class VersionedTable:
         buckets.update(written)
         manifest = {"version": version, "batch_id": batch_id, "buckets": buckets,
                     "info": m.get("info", {}), "schema": self.schema.json()}
-        _publish(self.spark, f"{self.root}/_manifests/{version:08d}.json", json.dumps(manifest))
+        publish_manifest(self.spark, self.root, version, json.dumps(manifest))
