@@ -5,6 +5,7 @@ import os
 import time
 
 from tidemark.streaming import windows as sw
+from tidemark.streaming.runner import stop_when_idle
 
 SCHEMA = "seq long, key string, ts timestamp, n long, recv_ts timestamp"
 BASE = dt.datetime(2022, 3, 1)
@@ -59,12 +60,37 @@ def test_session_and_tumbling_streams(spark, tmp_dir):
     assert got[:3] == [(0, 5), (5, 1), (15, 1)]
 
 
-def test_count_or_timeout_stream(spark, tmp_dir):
+def _chunks(spark, out):
+    return sorted((r.window_start.second, r.chunk, r.events, r.n_sum) for r in sw.read_chunks(spark, out).collect()
+                  if r.window_start.hour == 0)
+
+
+def _late_feed(spark, tmp_dir):
+    """Made-up events: after the clock has passed all windows, late ones and copies come."""
+    feed = _feed(spark, tmp_dir)
+    _write(spark, f"{tmp_dir}/feed", 3, [4, 9, 8, 2], 4)    # the first two are copies of seq 4 and 5
+    _write(spark, f"{tmp_dir}/feed", 4, [9, 16], 20)
+    _write(spark, f"{tmp_dir}/feed", 5, [200000], 30)
+    return feed
+
+
+#: Seconds 0, 1, 2, 3, 4 and late 2; 9 and late 8, 9; 15 and late 16.
+LATE_CHUNKS = [(0, 0, 3, 3), (0, 1, 3, 3), (5, 0, 3, 3), (15, 0, 2, 2)]
+
+
+def test_count_or_timeout_stream_admits_late_events(spark, tmp_dir):
+    out = f"{tmp_dir}/out"
+    sw.count_or_timeout_stream(_late_feed(spark, tmp_dir), "key", "ts", 5, 3, out, f"{tmp_dir}/ck").awaitTermination()
+    assert _chunks(spark, out) == LATE_CHUNKS
+
+
+def test_count_or_timeout_by_arrival_needs_no_further_input(spark, tmp_dir):
+    """The last window's remainder appears though nothing follows."""
     out = f"{tmp_dir}/out"
-    sw.count_or_timeout_stream(_feed(spark, tmp_dir), "key", "ts", 5, 3, out, f"{tmp_dir}/ck",
-                               delay="0 seconds").awaitTermination()
-    got = sorted((r.window_start.second, r.chunk, r.events) for r in spark.read.parquet(out).collect())
-    assert got[:4] == [(0, 0, 3), (0, 1, 2), (5, 0, 1), (15, 0, 1)]
+    query = sw.count_or_timeout_stream(_late_feed(spark, tmp_dir), "key", "recv_ts", 5, 3, out, f"{tmp_dir}/ck",
+                                       clock="processing", trigger="0 seconds")
+    stop_when_idle(query)
+    assert _chunks(spark, out) == LATE_CHUNKS
 
 
 def test_word_streams(spark, tmp_dir):
