@@ -24,6 +24,13 @@ def test_archive_round_trip(spark):
     assert warc.archive_round_trip(pages.where("page_id < 0")).count() == 0
 
 
+def test_pages_without_an_id_are_archived(spark):
+    page = "made up " * 40
+    pages = spark.createDataFrame([(None, "u", page), (None, "u", "short"), (4, "u", page)], "page_id long, url string, html string")
+    got = sorted((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to) for r in warc.archive_round_trip(pages).collect())
+    assert got == [(0, 5, "response", None), (0, 320, "revisit", 4), (4, 320, "response", None)]
+
+
 def test_damaged_archives_are_refused():
     record = warc.record_bytes("response", "<urn:page:1>", b"x" * 5000, {})
     assert [len(r.block) for r in warc.read_records(io.BytesIO(record * 3))] == [5000] * 3

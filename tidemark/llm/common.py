@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import zlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,30 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it until no column of ``df`` is called so."""
+    while name in df.columns:
+        name += "_"
+    return name
+
+
+def with_row_number(rows: DataFrame, name: str) -> DataFrame:
+    """Give every row a number of its own, which stays the same however often the rows are read.
+
+    Rows of Parquet files are known by their file and place in it, so that
+    nothing is stored.  Other rows are computed once and stored with the number.
+    """
+    files = [path.rsplit("/", 1)[-1] for path in rows.inputFiles()]
+    salt = next((s for s in range(100) if len({zlib.crc32(f"{s}{f}".encode()) for f in files}) == len(files)), None)
+    if files and salt is not None:
+        file = F.crc32(F.concat(F.lit(str(salt)), F.substring_index("_metadata.file_path", "/", -1)))
+        try:
+            return rows.select("*", (F.shiftleft(file, 31) + F.col("_metadata.row_index")).alias(name))
+        except AnalysisException:  # not the plain rows of the files
+            pass
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -284,13 +284,14 @@ def near_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     ``n_shingles`` and ``component_id``, the smallest id that is reachable by
     links.  A text of fewer than ``size`` words is one shingle.  Null texts and
     texts without words have no shingles and are linked with nothing.  Rows
-    that repeat an id are compared one by one.  Other columns are not read.
+    that repeat an id are compared one by one.  Long texts that occur only in
+    rows without an id are linked with nothing but their copies.  Other columns are not read.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     rows = materialize(describe(docs, size, percent))
     sets = materialize(rows.where("n > 0").groupBy("set_id").agg(
-        F.min(F.struct("doc_id", "node", "n", "least", "subsets", "sizes")).alias("s"),
-        F.count("*").alias("copies")).select("set_id", "s.*", "copies"))
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "node", "n", "least", "subsets", "sizes")).alias("s"),
+        F.count("*").alias("copies")).select("set_id", "s.*", "copies").drop("unnamed"))
     members = materialize(sets.join(likely_members(docs, sets, size, percent), "node").select("doc_id", "set_id", "node"))
     large = materialize(full_sets(docs, members, size))
     groups = connected_components(small_links(sets, percent).union(large_links(large, percent)))

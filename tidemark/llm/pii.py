@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import materialize
+from tidemark.llm.common import free_name, materialize
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: Titles by the gender that they show.
@@ -60,7 +60,7 @@ _NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}(?:\p{L}|-(?=\p{L})|['’](?=\p{L})(?!s(?
 
 #: Pattern of each kind of personal data, tried in this order.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-][A-Za-z0-9.-]*(?<!\.)\.[A-Za-z]{2,}",
     "address": rf"(?<![0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?[0-9])",
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "insurance": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
@@ -274,10 +274,12 @@ def replace_personal_data(docs: DataFrame, key: str, *, text_col: str = "text")
     given = found.where("kind = 'given'").select(F.col("original").alias("given"), F.col("surrogate").alias("given_surrogate"))
     named = full.join(given, "given").unionByName(
         mentions.where("given is null").withColumn("given_surrogate", F.lit(None).cast("string")))
+    key_name, new_name, n_name = (free_name(docs, n) for n in ("_text", "_new", "_n"))
     replaced = (named.join(found, ["kind", "original"], "left").withColumn("new", new)
-                .groupBy("_text").agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "new"))), lambda x: x["new"]).alias("_new"),
-                                      F.count("surrogate").cast("int").alias("_n")))
-    parts = F.zip_with(F.split(text, pattern), "_new", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
-    changed = (dirty.withColumn("_text", F.sha2(text, 256)).join(replaced, "_text")
-               .withColumn(text_col, F.array_join(parts, "")).withColumn("n_replaced", F.col("_n")))
+                .groupBy(F.col("_text").alias(key_name))
+                .agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "new"))), lambda x: x["new"]).alias(new_name),
+                     F.count("surrogate").cast("int").alias(n_name)))
+    parts = F.zip_with(F.split(text, pattern), new_name, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
+    changed = (dirty.withColumn(key_name, F.sha2(text, 256)).join(replaced, key_name)
+               .withColumn(text_col, F.array_join(parts, "")).withColumn("n_replaced", F.col(n_name)))
     return clean.unionByName(changed.select(*clean.columns))

@@ -148,7 +148,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                     again = first is not None and first != page
                     if again:
                         fields |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": f"<urn:page:{first}>"}
-                    out.write(record_bytes("revisit" if again else "response", f"<urn:page:{page}>",
+                    out.write(record_bytes("revisit" if again else "response", f"<urn:page:{'' if page is None else page}>",
                                            http if again else http + body, fields))
                     written += 1
         if written:
@@ -165,7 +165,7 @@ def read_archives(paths: DataFrame, folder: str) -> DataFrame:
 
     The payload of a response is hashed anew and must match its digest.
     """
-    number = re.compile(r"<urn:page:(-?\d+)>")
+    number = re.compile(r"<urn:page:(-?\d*)>")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = open_folder(folder)
@@ -184,7 +184,8 @@ def read_archives(paths: DataFrame, folder: str) -> DataFrame:
                                 size != len(payload) or digest != hashlib.sha256(payload).hexdigest()):
                             raise ArchiveError(f"{path}: the payload of {f['warc-record-id']} does not match its digest")
                         refers = number.fullmatch(f.get("warc-refers-to", ""))
-                        rows.append((int(number.fullmatch(f["warc-record-id"])[1]), f["warc-target-uri"], size, digest,
+                        page = number.fullmatch(f["warc-record-id"])[1]
+                        rows.append((int(page) if page else None, f["warc-target-uri"], size, digest,
                                      f["warc-type"], int(refers[1]) if refers else None))
                         if len(rows) == 5000:
                             yield pa.RecordBatch.from_arrays(
@@ -203,7 +204,7 @@ def archive_round_trip(pages: DataFrame) -> DataFrame:
     """Write ``pages`` to archives in the shared checkpoint folder and read all records back.
 
     A null text is an empty payload and a null address an empty one.  Rows that
-    repeat an id give a record each.  Other columns are not stored.
+    repeat an id, or have none, give a record each.  Other columns are not stored.
     """
     folder = scratch_path(pages.sparkSession, "archives")
     return read_archives(write_archives(pages, folder), folder)
