@@ -90,6 +90,24 @@ def test_live_period_averages_resume_equals_batch(spark, tmp_dir):
     assert all((got[k] is None and exp[k] is None) or abs(got[k] - exp[k]) < 1e-9 for k in exp)
 
 
+def test_live_averages_count_unparsable_records(spark, tmp_dir):
+    """Records cut off for the test are counted, and the count goes on after a restart."""
+    feed, target, ck = f"{tmp_dir}/feed", f"{tmp_dir}/target", f"{tmp_dir}/ck"
+    os.makedirs(feed)
+    snap = spark.createDataFrame([], "quote_id long, fund_code string, quote_date date, net_value decimal(18,4)")
+    for number, bad in enumerate([2, 1]):
+        _write_batch(spark, feed, 2 * number, [(10 * number, "c", None, _q(number, "A", "2021-01-04", 1.0))])
+        cut_off = spark.range(bad).select(
+            (F.col("id") + 100 * (number + 1)).alias("seq"), F.lit("pg.public.fund_quote").alias("topic"), F.lit(0).alias("partition"),
+            F.col("id").alias("offset"), F.lit(None).cast("binary").alias("key"), F.lit('{"op": "c", "af').cast("binary").alias("value"),
+            F.lit(T0).alias("ts"))
+        cut_off.coalesce(1).write.parquet(f"{feed}/bad-{number}")
+        part = next(f for f in os.listdir(f"{feed}/bad-{number}") if f.startswith("part-"))
+        os.rename(f"{feed}/bad-{number}/{part}", f"{feed}/batch-{2 * number + 1:03d}.parquet")
+        jobs.live_period_averages(spark, _stream(spark, feed), snap, target, ck).awaitTermination()
+    assert jobs.unparsable_records(spark, target) == 3
+
+
 def test_versioned_table_upsert_and_replay(spark, tmp_dir):
     schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
     t = VersionedTable(spark, f"{tmp_dir}/t", schema, ["k"], "k", 4)
@@ -154,11 +172,11 @@ def test_live_period_averages_recover_after_a_failed_commit(spark, tmp_dir, monk
     original = VersionedTable.upsert
     failed = []
 
-    def failing_upsert(self, updates, batch_id, merge=None):
+    def failing_upsert(self, updates, batch_id, **options):
         if self.root.endswith("/quotes") and batch_id == 1 and not failed:
             failed.append(batch_id)
             raise RuntimeError("executor lost")   # made up for the test
-        return original(self, updates, batch_id, merge)
+        return original(self, updates, batch_id, **options)
 
     monkeypatch.setattr(VersionedTable, "upsert", failing_upsert)
     target, ck = f"{tmp_dir}/target", f"{tmp_dir}/ck"

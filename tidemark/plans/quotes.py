@@ -7,11 +7,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions import dates as D
 from tidemark.operators import changes as ch
 from tidemark.operators import mirror, periods
 from tidemark.operators.continuity import with_last_known
+from tidemark.session import scratch_path
+from tidemark.sinks.layered import LayeredTable
 from tidemark.sources.captured import FUND_INFO, FUND_QUOTE, SCORE_SHEET, TALLY, CapturedTable
 from tidemark.sources.tables import read_table
 
@@ -211,9 +214,16 @@ def recompute_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored averages of the snapshot merged with the recomputed periods."""
-    target = periods.period_averages(_snapshot(spark, tables_dir))
-    return periods.upsert_averages(target, recompute_periods(spark, tables_dir))
+    """Merge the recomputed periods into the stored averages of the snapshot.
+
+    The averages lie in a layered table below the checkpoint folder.  The merge
+    writes the recomputed periods only, and readers see them once all are stored.
+    """
+    schema = T.StructType.fromDDL("fund_code string, date date, interval_type int, net_value double, batch bigint")
+    table = LayeredTable(spark, scratch_path(spark, "averages"), schema, ["fund_code", "date", "interval_type"], "batch")
+    table.overwrite(periods.period_averages(_snapshot(spark, tables_dir)).withColumn("batch", F.lit(-1)))
+    table.append(recompute_periods(spark, tables_dir).withColumn("batch", F.lit(0)), batch_id=0)
+    return table.read().drop("batch")
 
 
 def fund_period_averages_full(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -110,16 +110,19 @@ class VersionedTable:
 
     # -- writes --------------------------------------------------------------
     def upsert(self, updates: DataFrame, batch_id: int,
-               merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> bool:
+               merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+               info: dict | None = None) -> bool:
         """Merge ``updates`` (rows of the table schema) into the table.
 
         ``merge(old, new)`` combines the current rows of the touched buckets
         with the updates; by default an update replaces the row with the same
-        key.  Returns False when ``batch_id`` was already applied.
+        key.  ``info`` is kept with the table: later manifests carry it on.
+        Returns False when ``batch_id`` was already applied.
         """
         m = self.manifest()
         if batch_id <= m["batch_id"]:
             return False
+        m["info"] = {**m.get("info", {}), **(info or {})}
         # The updates are used twice (touched buckets, then the merge); keep
         # them so they are computed once.
         new = updates.withColumn(BUCKET, bucket_of(self.bucket_col, self.n_buckets)).persist()

@@ -45,6 +45,14 @@ def read_averages(spark: SparkSession, root: str, n_buckets: int = 64) -> DataFr
     return t.select(*PERIOD_KEYS, F.when(F.col("net_count") > 0, mean).alias("net_value"))
 
 
+def unparsable_records(spark: SparkSession, root: str) -> int:
+    """How many quote records the job behind the average table at ``root`` could not use so far.
+
+    A copy that is delivered in a later micro-batch counts again.
+    """
+    return average_table(spark, root).manifest()["info"].get("unparsable", 0)
+
+
 def _latest_by_seq(old: DataFrame, new: DataFrame) -> DataFrame:
     cols = [f.name for f in QUOTE_STATE.fields]
     both = old.select(*cols).unionByName(new.select(*cols))
@@ -155,7 +163,9 @@ def apply_quote_batch(batch: DataFrame, batch_id: int, state_root: str, target_r
                      .groupBy(*PERIOD_KEYS)
                      .agg(F.sum("net_sum").cast("decimal(38,4)").alias("net_sum"),
                           F.sum("net_count").cast("long").alias("net_count")))
-            target.upsert(delta, batch_id, merge=_add_deltas)
+            unusable = ch.parse_records(batch, [FUND_QUOTE.topic]).where("reason is not null").select("seq").distinct().count()
+            target.upsert(delta, batch_id, merge=_add_deltas,
+                          info={"unparsable": unparsable_records(spark, target_root) + unusable})
         state.upsert(new_rows, batch_id, merge=_latest_by_seq)
         new_rows.unpersist()
         ev.unpersist()
@@ -172,7 +182,8 @@ def live_period_averages(spark: SparkSession, topic: DataFrame, snapshot: DataFr
 
     The snapshot is read once; the quote copy lives below ``checkpoint``;
     every change passes on unchanged to ``changes_out`` (JSON lines, one
-    folder per batch).  ``n_buckets`` sizes both tables: a micro-batch
+    folder per batch).  Records that do not parse are skipped and counted, see
+    :func:`unparsable_records`.  ``n_buckets`` sizes both tables: a micro-batch
     rewrites only the buckets it touches, so more buckets mean smaller
     rewrites on large tables and more small files on small ones.
     """
