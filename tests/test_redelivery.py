@@ -76,6 +76,14 @@ def test_audit_rows_are_stored_once(spark, tmp_dir):
     assert spark.read.parquet(f"{tmp_dir}/audit").count() == 5
 
 
+def test_changes_without_commit_time_are_audited_once(spark, tmp_dir):
+    value = json.dumps({"op": "c", "before": None, "after": _q(1, "A", "2021-01-04", 1.0), "source": {"table": "fund_quote"}})
+    recs = _records(spark, FUND_QUOTE, [(1, "c", None, None)]).withColumn("value", F.lit(value).cast("binary"))
+    for _ in range(2):
+        audit.append_audit(ch.changes(recs), f"{tmp_dir}/audit")
+    assert spark.read.parquet(f"{tmp_dir}/audit").count() == 1
+
+
 def test_tail_and_audit_streams_write_late_copies_once(spark, tmp_dir):
     feed = f"{tmp_dir}/feed"
     os.makedirs(feed)

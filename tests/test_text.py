@@ -1,5 +1,7 @@
 """Tokenizer and word jobs."""
 
+import os
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, duckdb_frame
 from tidemark.operators import words as W
 from tidemark.plans import text
+from tidemark.sources.topics import read_lines, stream_lines
 
 
 def _lines(spark, values):
@@ -92,3 +95,16 @@ def test_hourly_distinct_within_bound(spark, tables_dir):
 def test_heavy_hitters_match_sql(spark, tables_dir, odd_dir):
     for d in (tables_dir, odd_dir):
         assert_same_rows(text.heavy_hitter_words(spark, d), duckdb_frame(d, text.HEAVY_HITTER_WORDS_SQL))
+
+
+def test_streamed_lines_end_like_those_of_a_batch(spark, tmp_dir):
+    """Only a line feed ends a line; a carriage return inside one stays."""
+    os.makedirs(f"{tmp_dir}/in")
+    with open(f"{tmp_dir}/in/lines.txt", "wb") as file:
+        file.write(b"a\rb\r\n\nc\r\r\nlast")
+    expected = ["", "a\rb", "c\r", "last"]
+    assert sorted(r.value for r in read_lines(spark, f"{tmp_dir}/in").collect()) == expected
+    query = stream_lines(spark, f"{tmp_dir}/in").writeStream.format("parquet").option("path", f"{tmp_dir}/out").option(
+        "checkpointLocation", f"{tmp_dir}/ck").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sorted(r.value for r in spark.read.parquet(f"{tmp_dir}/out").collect()) == expected

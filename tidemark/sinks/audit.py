@@ -40,7 +40,8 @@ def _append_new_rows(rows: DataFrame, path: str) -> None:
     fs, p = hadoop_fs(rows.sparkSession, path)
     if fs.exists(p):
         days = [r[0] for r in rows.select("day").distinct().collect()]
-        held = rows.sparkSession.read.schema("seq long, day date").parquet(path).where(F.col("day").isin(days))
+        held = rows.sparkSession.read.schema("seq long, day date").parquet(path).where(
+            F.col("day").isin(days) | F.col("day").isNull())  # changes without a commit time have no day
         rows = rows.join(held.select("seq"), "seq", "left_anti")
     rows.write.mode("append").partitionBy("day").parquet(path)
 

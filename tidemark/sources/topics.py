@@ -62,12 +62,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     but not the order of files.
     """
     lines = spark.read.option("lineSep", "\n").text(path)
-    return lines.select(F.monotonically_increasing_id().alias("seq"),
-                        F.regexp_replace("value", r"\r\z", "").alias("value"))
+    return lines.select(F.monotonically_increasing_id().alias("seq"), _line().alias("value"))
+
+
+def _line():
+    return F.regexp_replace("value", r"\r\z", "")
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files arriving in a folder, as a stream of lines with their
-    arrival time standing in for processing time."""
-    return (spark.readStream.text(path)
-            .withColumn("recv_ts", F.current_timestamp()))
+    """Text files arriving in a folder, as a stream of lines with their arrival time, ``recv_ts``.
+
+    Lines end as in :func:`read_lines`.
+    """
+    lines = spark.readStream.option("lineSep", "\n").text(path)
+    return lines.select(_line().alias("value"), F.current_timestamp().alias("recv_ts"))
