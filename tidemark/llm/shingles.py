@@ -12,10 +12,10 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 class _WordNumbers(dict):
     """Hashes of words, kept as long as they fit a bounded table."""
 
-    def __missing__(self, word: bytes) -> int:
+    def __missing__(self, word: bytes) -> bytes:
         if len(self) >= 1_000_000:
             self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        value = self[word] = xxhash.xxh3_64_intdigest(word).to_bytes(8, "little")
         return value
 
 
@@ -26,7 +26,7 @@ def word_hashes(text: str | None, fold: bool = True) -> np.ndarray:
     """A hash for each word of the text.  ``fold`` takes the letters A to Z in lower case."""
     data = (text or "").encode()
     words = (data.translate(_UPPER_TO_LOWER) if fold else data).split()
-    return np.fromiter(map(_numbers.__getitem__, words), np.uint64, len(words))
+    return np.frombuffer(b"".join(map(_numbers.__getitem__, words)), "<u8")
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
