@@ -93,6 +93,17 @@ def test_count_or_timeout_by_arrival_needs_no_further_input(spark, tmp_dir):
     assert _chunks(spark, out) == LATE_CHUNKS
 
 
+def test_count_or_timeout_windows_share_states(spark, tmp_dir):
+    """Two hundred windows of one made-up device take a few states, not one each."""
+    os.makedirs(f"{tmp_dir}/feed")
+    _write(spark, f"{tmp_dir}/feed", 0, range(0, 1000, 5), 0)
+    query = sw.count_or_timeout_stream(spark.readStream.schema(SCHEMA).parquet(f"{tmp_dir}/feed/batch-*"), "key", "ts", 5, 3,
+                                       f"{tmp_dir}/out", f"{tmp_dir}/ck")
+    query.awaitTermination()
+    assert 0 < query.lastProgress.stateOperators[0].numRowsTotal <= 2 * sw.SHARDS
+    assert sw.read_chunks(spark, f"{tmp_dir}/out").count() >= 199
+
+
 def test_word_streams(spark, tmp_dir):
     import json
 
