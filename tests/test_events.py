@@ -47,6 +47,18 @@ def test_sliding_count_window(spark):
     assert [r.n_sum for r in got.orderBy("seq").collect()] == [2, 3, 3]
 
 
+def test_sliding_windows_are_dealt_out_by_number_of_events(spark):
+    few, many = (win.time_windows(_events(spark, SECONDS), "key", "ts", "7 seconds", "2 seconds", n_events=n)
+                 for n in (1, 100 * win.TASK_EVENTS))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert many.rdd.getNumPartitions() == 100
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sorted(few.collect()) == sorted(many.collect())
+    assert sum(r.events for r in few.collect()) == sum(len([s for s in range(-6, 60, 2) if s <= x < s + 7]) for x in SECONDS)
+
+
 def test_count_or_timeout(spark):
     got = win.count_or_timeout(_events(spark, SECONDS), "key", "ts", "5 seconds", 3).collect()
     assert sorted((r.window_start.second, r.chunk, r.events) for r in got) == [

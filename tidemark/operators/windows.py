@@ -21,11 +21,46 @@ def _n_sum(n: str = "n"):
     return F.sum(n).alias("n_sum")   # null when every value is null
 
 
+#: Sliding windows of a key that are dealt out together, and events for each task.
+STRETCH = 1_000
+TASK_EVENTS = 1 << 17
+
+
+def _sliding_windows(events: DataFrame, key: str, ts: str, size: str, slide: str, n: str,
+                     n_events: int | None) -> DataFrame:
+    """Sliding windows, with events dealt out by key and stretch of time.
+
+    An event is in many windows.  It becomes one row for each of them only in the task
+    that adds these up, so the rows between tasks are as many as the events, and a
+    task's share stays the same however many events there are.
+    """
+    def micros(interval):
+        return F.unix_micros(F.timestamp_micros(F.lit(0)) + F.expr(f"interval {interval}"))
+
+    us, width, step = F.unix_micros(ts), micros(size), micros(slide)
+    last = us - F.pmod(us, step)
+    first = last - F.floor((width - 1 - F.pmod(us, step)) / step) * step
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism,
+                -(-(events.count() if n_events is None else n_events) // TASK_EVENTS))
+    stretches = F.sequence(F.floor(first / (step * STRETCH)), F.floor(last / (step * STRETCH)))
+    dealt = events.select(F.col(key), F.col(n).alias("_n"), first.alias("_first"), last.alias("_last"),
+                          F.explode(stretches).alias("_stretch")).repartition(tasks, key, "_stretch")
+    rows = dealt.select(key, "_stretch", "_n", F.explode(F.sequence("_first", "_last", step)).alias("_start"))
+    return (rows.where(F.floor(F.col("_start") / (step * STRETCH)) == F.col("_stretch"))
+            .groupBy(key, "_stretch", "_start").agg(_n_sum("_n"), F.count(F.lit(1)).alias("events"))
+            .select(key, F.timestamp_micros("_start").alias("window_start"),
+                    F.timestamp_micros(F.col("_start") + width).alias("window_end"), "n_sum", "events"))
+
+
 def time_windows(events: DataFrame, key: str, ts: str, size: str, slide: str | None = None,
-                 n: str = "n") -> DataFrame:
-    """``key, window_start, window_end, n_sum, events`` per key and window."""
-    w = F.window(ts, size, slide) if slide else F.window(ts, size)
-    return (events.groupBy(key, w.alias("w"))
+                 n: str = "n", n_events: int | None = None) -> DataFrame:
+    """``key, window_start, window_end, n_sum, events`` per key and window.
+
+    ``n_events``, about how many events there are, saves counting them for sliding windows.
+    """
+    if slide:
+        return _sliding_windows(events, key, ts, size, slide, n, n_events)
+    return (events.groupBy(key, F.window(ts, size).alias("w"))
             .agg(_n_sum(n), F.count(F.lit(1)).alias("events"))
             .select(key, F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), "n_sum", "events"))

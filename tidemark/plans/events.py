@@ -115,7 +115,8 @@ def tumbling_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sliding_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sums per device over 5-second windows sliding by 1 second."""
     e = distinct_events(spark, tables_dir)
-    return win.time_windows(e, "key", "ts", "5 seconds", "1 second")
+    return win.time_windows(e, "key", "ts", "5 seconds", "1 second",
+                            n_events=read_table(spark, tables_dir, "keyed_events").count())
 
 
 def session_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
