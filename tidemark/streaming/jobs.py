@@ -247,7 +247,9 @@ def numbered_ingest(spark: SparkSession, topic: DataFrame, out_dir: str, checkpo
                 count += len(pdf)
                 max_offset = int(pdf["offset"].max())
             state.update((count, max_offset))
-            yield pdf[["topic", "partition", "offset", "n", "text"]]
+            # In slices, so that the texts of a large partition are not copied all at once.
+            for first in range(0, len(pdf), 10_000):
+                yield pdf[["topic", "partition", "offset", "n", "text"]].iloc[first:first + 10_000]
 
     numbered = decoded.groupBy("topic", "partition").applyInPandasWithState(
         number, NUMBERED, NUMBER_STATE, "append", "NoTimeout")
