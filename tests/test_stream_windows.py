@@ -104,6 +104,21 @@ def test_count_or_timeout_windows_share_states(spark, tmp_dir):
     assert sw.read_chunks(spark, f"{tmp_dir}/out").count() >= 199
 
 
+def test_count_or_timeout_opens_few_state_partitions(spark, tmp_dir):
+    """Each partition starts Python in every micro-batch, so their number follows the cores."""
+    name = "spark.sql.shuffle.partitions"
+    held = spark.conf.get(name)
+    spark.conf.set(name, 200)
+    try:
+        query = sw.count_or_timeout_stream(_late_feed(spark, tmp_dir), "key", "ts", 5, 3, f"{tmp_dir}/out", f"{tmp_dir}/ck")
+        query.awaitTermination()
+        assert spark.conf.get(name) == "200"
+    finally:
+        spark.conf.set(name, held)
+    assert query.lastProgress.stateOperators[0].numShufflePartitions <= max(8, spark.sparkContext.defaultParallelism)
+    assert _chunks(spark, f"{tmp_dir}/out") == LATE_CHUNKS
+
+
 def test_word_streams(spark, tmp_dir):
     import json
 
