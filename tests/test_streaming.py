@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 import time
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -214,3 +215,29 @@ def test_feed_writers_stream_equals_batch(spark, tmp_dir):
     assert pub == {r.seq for r in chg.changes(recs).collect()}
     audit.stream_quarantine(_stream(spark, feed), f"{tmp_dir}/bad", f"{tmp_dir}/ck4").awaitTermination()
     assert spark.read.parquet(f"{tmp_dir}/bad").count() == chg.quarantine(recs).count() == 0
+
+
+@pytest.mark.parametrize("job", ["averages"])
+def test_live_jobs_shuffle_in_partitions_that_follow_the_cores(spark, tmp_dir, monkeypatch, job):
+    """Each step of a micro-batch goes through all partitions, also those without rows."""
+    from tidemark.streaming import episodes, mirrors
+    name = "spark.sql.shuffle.partitions"
+    held, seen = spark.conf.get(name), []
+    for module in (jobs, mirrors, episodes):
+        monkeypatch.setattr(module, "apply_trigger", lambda writer, trigger: SimpleNamespace(
+            start=lambda: seen.append(int(spark.conf.get(name)))))
+    monkeypatch.setattr(jobs, "seed_period_averages", lambda *_: None)
+    topic = spark.readStream.schema(RECORD).parquet(tmp_dir)
+    rules = spark.createDataFrame([], "rule_id int, tb string, field string, sign string, threshold double")
+    out, checkpoint = f"{tmp_dir}/out", f"{tmp_dir}/ck"
+    spark.conf.set(name, 100_000)
+    try:
+        {"averages": lambda: jobs.live_period_averages(spark, topic, None, out, checkpoint),
+         "alerts": lambda: jobs.live_alerts(spark, topic, rules, out, checkpoint),
+         "mirror": lambda: mirrors.mirror_stream(spark, topic, FUND_QUOTE, out, checkpoint),
+         "upserts": lambda: mirrors.route_upserts(spark, topic, {}, checkpoint),
+         "episodes": lambda: episodes.live_episodes(topic, rules, out, checkpoint)}[job]()
+        assert spark.conf.get(name) == "100000"
+    finally:
+        spark.conf.set(name, held)
+    assert seen == [max(8, 4 * spark.sparkContext.defaultParallelism)]

@@ -15,7 +15,7 @@ from tidemark.operators import mirror, periods
 from tidemark.plans.changefeed import publish_value
 from tidemark.sinks.versioned import VersionedTable, bucket_of
 from tidemark.sources.captured import FUND_QUOTE
-from tidemark.streaming.runner import apply_trigger
+from tidemark.streaming.runner import apply_trigger, partitions_by_cores
 
 QUOTE_STATE = T.StructType(list(FUND_QUOTE.columns.fields) + [
     T.StructField("_seq", T.LongType()), T.StructField("_deleted", T.BooleanType())])
@@ -198,7 +198,8 @@ def live_period_averages(spark: SparkSession, topic: DataFrame, snapshot: DataFr
 
     w = (topic.writeStream.foreachBatch(each)
          .option("checkpointLocation", f"{checkpoint}/stream"))
-    return apply_trigger(w, trigger).start()
+    with partitions_by_cores(spark):
+        return apply_trigger(w, trigger).start()
 
 
 def live_alerts(spark: SparkSession, topic: DataFrame, rules: DataFrame, out_dir: str,
