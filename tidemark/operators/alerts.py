@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.envelope import changed_fields, field_as_double
+from tidemark.functions.envelope import field_as_double, field_differs
 from tidemark.sinks.util import bounded_broadcast
 
 RULE_BROADCAST_ROWS = 100_000
@@ -38,16 +38,17 @@ def alerts(chg: DataFrame, rules: DataFrame, ops=("c", "u"),
     value as 0.0; when false such values never match.
     """
     kept = chg.where(F.col("op").isin(list(ops)) & F.col("after").isNotNull())
-    kept = kept.withColumn("_diff", changed_fields("op", "before", "after"))
     fields = kept.select("*", F.explode(F.map_keys("after")).alias("field"))
     r = bounded_broadcast(rules.select("rule_id", "tb", "field", "sign", "threshold"),
                           RULE_BROADCAST_ROWS)
     j = fields.join(r, ["tb", "field"])
-    tested = (F.col("op") != "u") | F.col("before").isNull() | F.array_contains("_diff", F.col("field"))
+    changed = F.map_contains_key("before", F.col("field")) & field_differs("before", "after", "field")
+    tested = (F.col("op") != "u") | F.col("before").isNull() | changed
     raw = F.try_variant_get(F.try_element_at(F.col("after"), F.col("field")), "$", "double")
     value = field_as_double("after", "field") if null_as_zero else raw
     j = j.withColumn("value", value)
     hit = (~F.isnan("value") & ~F.isnan("threshold")
            & (((F.col("sign") == "g") & (F.col("value") > F.col("threshold")))
               | ((F.col("sign") == "l") & (F.col("value") < F.col("threshold")))))
-    return j.where(tested & hit).drop("_diff")
+    # Few values are beyond a rule, so only theirs are compared with the earlier ones.
+    return j.where(hit & tested)
