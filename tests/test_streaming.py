@@ -217,7 +217,7 @@ def test_feed_writers_stream_equals_batch(spark, tmp_dir):
     assert spark.read.parquet(f"{tmp_dir}/bad").count() == chg.quarantine(recs).count() == 0
 
 
-@pytest.mark.parametrize("job", ["averages", "alerts", "mirror", "upserts"])
+@pytest.mark.parametrize("job", ["averages", "alerts", "mirror", "upserts", "episodes"])
 def test_live_jobs_shuffle_in_partitions_that_follow_the_cores(spark, tmp_dir, monkeypatch, job):
     """Each step of a micro-batch goes through all partitions, also those without rows."""
     from tidemark.streaming import episodes, mirrors

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.operators import changes as ch
 from tidemark.operators.episodes import EPISODE, breached_rules, episodes
 from tidemark.sinks.layered import LayeredTable
-from tidemark.streaming.runner import apply_trigger
+from tidemark.streaming.runner import apply_trigger, partitions_by_cores
 
 ROW = ["tb", "row_key"]
 KNOWN = f"tb string, row_key string, seq bigint, open array<{EPISODE}>, batch bigint"
@@ -78,4 +78,5 @@ def live_episodes(topic: DataFrame, rules: DataFrame, out: str, checkpoint: str,
     :func:`read_episodes`.  The rules are those at the start of the query."""
     w = (topic.writeStream.foreachBatch(lambda batch, batch_id: apply_batch(batch, batch_id, rules, out, checkpoint))
          .option("checkpointLocation", f"{checkpoint}/stream"))
-    return apply_trigger(w, trigger).start()
+    with partitions_by_cores(topic.sparkSession):
+        return apply_trigger(w, trigger).start()
